@@ -74,3 +74,33 @@ def run_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.when(wanted, landing.copies_of("source_file")).otherwise(0) * F.col("lines")).cast("bigint").alias("landed"),
         )
     )
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) -----------------
+
+_LINE_COLS = ", ".join(schemas.BRONZE_COLUMNS)
+WANTED_FILE_SQL = "contains(source_file, 'Airline') AND suffix(source_file, '.csv') AND NOT contains(source_file, 'Raw')"
+WANTED_LINES_CTE = f"wanted AS (SELECT {_LINE_COLS} FROM flight_records WHERE {WANTED_FILE_SQL})"
+BRONZE_CTE = (
+    f"{WANTED_LINES_CTE}, bronze AS (SELECT * FROM wanted UNION ALL "
+    f"SELECT * FROM wanted WHERE source_file = 'Airline Dataset.csv')"
+)
+FILTERED_FILE_SCAN_SQL = f"WITH {WANTED_LINES_CTE} SELECT * FROM wanted"
+BRONZE_LANDING_SQL = f"WITH {BRONZE_CTE} SELECT * FROM bronze"
+PREVIEW_ROWS_SQL = f"WITH {WANTED_LINES_CTE} SELECT * FROM wanted ORDER BY seq LIMIT 20"
+NULL_TOKEN_LANDING_SQL = (
+    f"WITH {BRONZE_CTE} SELECT seq, source_file, "
+    + ", ".join(
+        f"CASE WHEN {f} IN ({', '.join(repr(t) for t in schemas.PANDAS_NULL_TOKENS)}) THEN NULL ELSE {f} END AS {f}"
+        for f in schemas.RECORD_FIELDS
+    )
+    + " FROM bronze"
+)
+FILE_ROW_COUNTS_SQL = f"""
+SELECT source_file, count(*) AS lines,
+       coalesce({WANTED_FILE_SQL}, false) AS wanted,
+       CAST(CASE WHEN coalesce({WANTED_FILE_SQL}, false)
+                 THEN count(*) * (CASE WHEN source_file = 'Airline Dataset.csv' THEN 2 ELSE 1 END)
+                 ELSE 0 END AS BIGINT) AS landed
+FROM flight_records GROUP BY source_file
+"""

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.counts import status_counts
-from tarmac.plans.silver import run_silver_flights
-from tarmac.plans.streams import run_stream_enrichment
+from tarmac.plans.silver import SILVER_CTE, run_silver_flights
+from tarmac.plans.streams import EVENTS_CTE, run_stream_enrichment
 
 
 def batch_stream_compare(silver: DataFrame, events: DataFrame) -> DataFrame:
@@ -23,3 +23,16 @@ def batch_stream_compare(silver: DataFrame, events: DataFrame) -> DataFrame:
 
 def run_batch_stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_stream_compare(run_silver_flights(spark, data_dir), run_stream_enrichment(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) -----------------
+
+BATCH_STREAM_COMPARE_SQL = f"""
+WITH {SILVER_CTE}, {EVENTS_CTE},
+b AS (SELECT flight_status AS status, count(*) AS batch_n FROM silver GROUP BY 1),
+s AS (SELECT Flight_Status AS status, count(*) AS stream_n FROM events GROUP BY 1),
+d(status) AS (VALUES ('On Time'), ('Cancelled'), ('Delayed'))
+SELECT d.status, coalesce(batch_n, 0) AS batch_n, coalesce(stream_n, 0) AS stream_n,
+       coalesce(stream_n, 0) - coalesce(batch_n, 0) AS diff
+FROM d LEFT JOIN b ON b.status = d.status LEFT JOIN s ON s.status = d.status
+"""

@@ -12,8 +12,8 @@ from tarmac.operators.clusters import connected_components
 from tarmac.operators.counts import status_counts, status_flags
 from tarmac.operators.enrich import bounded_broadcast
 from tarmac.operators.running import running_sums
-from tarmac.plans.bronze import bronze, flight_lines, run_filtered_file_scan
-from tarmac.plans.silver import country_lookup, run_silver_flights
+from tarmac.plans.bronze import BRONZE_CTE, WANTED_LINES_CTE, bronze, flight_lines, run_filtered_file_scan
+from tarmac.plans.silver import DEPARTURE_DAY_SQL, SILVER_CTE, country_lookup, run_silver_flights
 from tarmac.sources.tables import load
 
 ON_TIME, CANCELLED, DELAYED = schemas.STATUS_DOMAIN
@@ -221,3 +221,115 @@ def run_approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFr
         F.count(F.lit(1)).alias("flights"),
         F.approx_count_distinct("passenger_id", 0.01).cast("double").alias("passengers_est"),
     )
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) -----------------
+
+_FIELDS = ", ".join(schemas.RECORD_FIELDS)
+_SILVER_COLS = ", ".join(schemas.SILVER_COLUMNS)
+
+
+def _count_is(col: str, value: str) -> str:
+    return f"count(*) FILTER (WHERE {col} = '{value}')"
+
+
+STATUS_COUNTS_SQL = f"""
+WITH {BRONZE_CTE}
+SELECT 'On Time' AS status, {_count_is('flight_status', 'On Time')} AS n FROM bronze
+UNION ALL SELECT 'Cancelled', {_count_is('flight_status', 'Cancelled')} FROM bronze
+UNION ALL SELECT 'Delayed', {_count_is('flight_status', 'Delayed')} FROM bronze
+"""
+UNKNOWN_STATUS_VALUES_SQL = f"""
+WITH {BRONZE_CTE}
+SELECT flight_status, count(*) AS n FROM bronze
+WHERE flight_status IS NULL OR flight_status NOT IN ('On Time', 'Cancelled', 'Delayed')
+GROUP BY flight_status
+"""
+DUPLICATE_RECORD_GROUPS_SQL = f"""
+WITH {BRONZE_CTE}
+SELECT {_FIELDS}, count(*) AS copies FROM bronze GROUP BY ALL HAVING count(*) > 1
+"""
+NULL_PROFILE_SQL = f"WITH {BRONZE_CTE} " + " UNION ALL ".join(
+    f"SELECT '{f}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {f} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {f} = '') AS empty, "
+    f"count(*) FILTER (WHERE regexp_matches({f}, '^\\s+$')) AS blank, "
+    f"count(*) FILTER (WHERE {f} = 'NA') AS na_text FROM bronze"
+    for f in schemas.RECORD_FIELDS
+)
+COUNTRY_CODE_AUDIT_SQL = f"""
+WITH {BRONZE_CTE}
+SELECT b.country_code, count(*) AS rows,
+       bool_or(k.country IS NOT NULL) AS in_lookup,
+       coalesce(bool_or(k.latitude IS NOT NULL AND k.longitude IS NOT NULL), false) AS has_coordinates
+FROM bronze b LEFT JOIN country_codes k ON b.country_code = k.country
+GROUP BY b.country_code
+"""
+DATE_QUALITY_REPORT_SQL = f"""
+SELECT source_file, count(*) AS lines,
+       count(*) FILTER (WHERE departure_date IS NULL) AS missing,
+       count(*) FILTER (WHERE departure_date IS NOT NULL AND {DEPARTURE_DAY_SQL} IS NULL) AS unreadable,
+       count(*) FILTER (WHERE {DEPARTURE_DAY_SQL} IS NOT NULL) AS parsed
+FROM flight_records GROUP BY source_file
+"""
+RUNNING_STATUS_COUNTS_SQL = f"""
+WITH {WANTED_LINES_CTE}
+SELECT seq, flight_status,
+       CAST(sum(CASE WHEN flight_status = 'On Time' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS on_time,
+       CAST(sum(CASE WHEN flight_status = 'Cancelled' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS cancelled,
+       CAST(sum(CASE WHEN flight_status = 'Delayed' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS delayed
+FROM wanted
+WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+COUNTRY_LOOKUP_AUDIT_SQL = """
+WITH d AS (SELECT *, count(*) OVER (PARTITION BY country) AS n FROM country_codes)
+SELECT DISTINCT country, issue FROM (
+  SELECT country, 'missing_coordinates' AS issue FROM d WHERE latitude IS NULL OR longitude IS NULL
+  UNION ALL SELECT country, 'latitude_out_of_range' FROM d WHERE latitude < -90 OR latitude > 90
+  UNION ALL SELECT country, 'longitude_out_of_range' FROM d WHERE longitude < -180 OR longitude > 180
+  UNION ALL SELECT country, 'bad_code' FROM d WHERE NOT coalesce(regexp_full_match(country, '[A-Z]{2}'), false)
+  UNION ALL SELECT country, 'duplicate_code' FROM d WHERE n > 1
+)
+"""
+COUNTRY_FLIGHT_COUNTS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT country_code, name, latitude, longitude, count(*) AS flights, count(DISTINCT passenger_id) AS passengers
+FROM silver GROUP BY country_code, name, latitude, longitude
+"""
+COUNTRY_STATUS_COUNTS_SQL = f"WITH {SILVER_CTE} SELECT country_code, flight_status, count(*) AS n FROM silver GROUP BY ALL"
+MONTHLY_STATUS_COUNTS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT CAST(date_trunc('month', departure_date) AS DATE) AS month, flight_status, count(*) AS n
+FROM silver GROUP BY ALL
+"""
+COUNTRY_CANCELLATION_RATES_SQL = f"""
+WITH {SILVER_CTE}
+SELECT country_code, count(*) AS flights,
+       {_count_is('flight_status', 'On Time')} AS on_time,
+       {_count_is('flight_status', 'Cancelled')} AS cancelled,
+       {_count_is('flight_status', 'Delayed')} AS delayed,
+       {_count_is('flight_status', 'Cancelled')} / count(*) AS cancelled_rate,
+       {_count_is('flight_status', 'Delayed')} / count(*) AS delayed_rate
+FROM silver GROUP BY country_code
+"""
+DAILY_DEPARTURES_SQL = f"""
+WITH {SILVER_CTE}
+SELECT departure_date, count(*) AS flights, {_count_is('flight_status', 'Cancelled')} AS cancelled
+FROM silver GROUP BY departure_date
+"""
+PASSENGER_FLIGHT_COUNTS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT passenger_id, count(*) AS flights, count(DISTINCT country_code) AS countries,
+       min(departure_date) AS first_departure, max(departure_date) AS last_departure
+FROM silver GROUP BY passenger_id
+"""
+SILVER_SURPLUS_DUPLICATES_SQL = f"""
+WITH {SILVER_CTE}
+SELECT {_SILVER_COLS}, count(*) AS copies FROM silver GROUP BY ALL HAVING count(*) > 1
+"""
+WEEKDAY_STATUS_RATES_SQL = f"""
+WITH {SILVER_CTE}
+SELECT CAST(isodow(departure_date) AS INTEGER) AS weekday, count(*) AS flights,
+       {_count_is('flight_status', 'Delayed')} / count(*) AS delayed_share,
+       {_count_is('flight_status', 'Cancelled')} / count(*) AS cancelled_share
+FROM silver WHERE departure_date IS NOT NULL GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from tarmac import schemas
 from tarmac.functions.dates import parse_departure_date
 from tarmac.operators.cleaning import dedup_rows, drop_null_rows, project_columns, records, with_parsed_date
 from tarmac.operators.enrich import bounded_broadcast, geo_join_anti, geo_join_inner
-from tarmac.plans.bronze import bronze
+from tarmac.plans.bronze import BRONZE_CTE, bronze
 from tarmac.sinks.files import write_csv_layer
 from tarmac.sources.lookup import conform_lookup
 from tarmac.sources.tables import load
@@ -109,3 +109,44 @@ def run_departure_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's raw departure date beside its parsed day."""
     lines = load(spark, data_dir, "flight_records")
     return lines.select("seq", "departure_date", parse_departure_date("departure_date").alias("departure_day"))
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) -----------------
+
+_FIELDS = ", ".join(schemas.RECORD_FIELDS)
+_ALL_PRESENT = " AND ".join(f"{f} IS NOT NULL" for f in schemas.RECORD_FIELDS)
+DEPARTURE_DAY_SQL = (
+    "CAST(try_strptime(nullif(regexp_extract(replace(departure_date, '-', '/'), "
+    r"'^\s*(\d{1,2}/\d{1,2}/\d{4})(\D|$)', 1), ''), '%m/%d/%Y') AS DATE)"
+)
+_CLEAN_SELECT = ", ".join(
+    f"{DEPARTURE_DAY_SQL} AS departure_date" if f == "departure_date" else f for f in schemas.RECORD_FIELDS
+)
+CLEANED_CTE = (
+    f"{BRONZE_CTE}, distinct_records AS (SELECT DISTINCT {_FIELDS} FROM bronze), "
+    f"cleaned AS (SELECT {_CLEAN_SELECT} FROM distinct_records WHERE {_ALL_PRESENT})"
+)
+_SILVER_SELECT = ", ".join(
+    [f"c.{f}" for f in schemas.SILVER_COLUMNS if f not in ("latitude", "longitude", "name")]
+    + ["k.latitude", "k.longitude", "k.name"]
+)
+SILVER_CTE = (
+    f"{CLEANED_CTE}, silver AS (SELECT {_SILVER_SELECT} FROM cleaned c "
+    f"JOIN country_codes k ON c.country_code = k.country)"
+)
+SILVER_FLIGHTS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
+DEDUP_ROWS_SQL = f"WITH {BRONZE_CTE} SELECT DISTINCT {_FIELDS} FROM bronze"
+COMPLETE_RECORDS_SQL = f"WITH {BRONZE_CTE} SELECT * FROM bronze WHERE {_ALL_PRESENT}"
+UNMATCHED_FLIGHTS_SQL = (
+    f"WITH {CLEANED_CTE} SELECT {_FIELDS} FROM cleaned c "
+    f"WHERE NOT EXISTS (SELECT 1 FROM country_codes k WHERE k.country = c.country_code)"
+)
+UNMATCHED_COUNT_SQL = f"SELECT count(*) AS n FROM ({UNMATCHED_FLIGHTS_SQL})"
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT 'raw' AS stage, count(*) AS n FROM bronze
+UNION ALL SELECT 'deduplicated', count(*) FROM distinct_records
+UNION ALL SELECT 'complete', count(*) FROM cleaned
+UNION ALL SELECT 'silver', count(*) FROM silver
+"""
+DEPARTURE_DATE_PARSE_SQL = f"SELECT seq, departure_date, {DEPARTURE_DAY_SQL} AS departure_day FROM flight_records"

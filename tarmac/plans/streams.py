@@ -20,7 +20,9 @@ from tarmac.operators.counts import unpivot_counts
 from tarmac.operators.enrich import geo_join_inner
 from tarmac.plans.bronze import bronze
 from tarmac.plans.silver import country_lookup
-from tarmac.plans.topic import decode_records
+from tarmac.plans.feed import escape_html_sql, json_field_sql, json_object_sql, strict_json_sql
+from tarmac.plans.silver import DEPARTURE_DAY_SQL
+from tarmac.plans.topic import DECODED_CTE, decode_records
 from tarmac.session import new_state_dir
 from tarmac.sinks.topic import publish
 from tarmac.sinks.versioned import VersionedTable, snapshot_batches, upsert_batches
@@ -189,3 +191,110 @@ def run_serving_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(writer, f"{state}/writer-checkpoint")
     reader = read_feed_stream(spark, f"{state}/feed")
     return to_files(reader, f"{state}/reader")
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) -----------------
+# Each streaming job's final table equals a batch query over the whole topic.
+
+_TEXT = "decode(value)"
+EVENTS_CTE = (
+    "events AS (SELECT partition, \"offset\", timestamp, value, "
+    + ", ".join(
+        f"CASE WHEN {json_object_sql(_TEXT)} THEN {json_field_sql(_TEXT, key)} END AS {name}"
+        for key, name in schemas.EVENT_FIELDS.items()
+    )
+    + " FROM topic_messages)"
+)
+ENRICHED_CTE = (
+    f"{EVENTS_CTE}, enriched AS (SELECT e.*, k.latitude AS Latitude, k.longitude AS Longitude, "
+    "k.country IS NOT NULL AS matched FROM events e LEFT JOIN country_codes k ON e.Country_Code = k.country)"
+)
+STREAM_ENRICHMENT_SQL = (
+    f"WITH {ENRICHED_CTE} SELECT partition, \"offset\", "
+    + ", ".join(schemas.PAYLOAD_FIELDS) + " FROM enriched"
+)
+LIVE_MAP_MARKERS_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT partition, "offset", Latitude AS latitude, Longitude AS longitude,
+       CASE Flight_Status WHEN 'Delayed' THEN 'orange' WHEN 'Cancelled' THEN 'red'
+            WHEN 'On Time' THEN 'green' ELSE 'blue' END AS color,
+       '<b>' || {escape_html_sql('First_Name')} || ' ' || {escape_html_sql('Last_Name')}
+         || '</b><br>Passenger ID: ' || {escape_html_sql('Passenger_ID')}
+         || '<br>Flight Status: ' || {escape_html_sql('Flight_Status')} AS popup
+FROM enriched WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL
+"""
+STREAM_COUNTRY_COUNTS_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT Country_Code, count(*) AS messages, Latitude, Longitude FROM enriched GROUP BY Country_Code, Latitude, Longitude
+"""
+STREAM_UNMATCHED_CODES_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT Country_Code, count(*) AS messages FROM enriched
+WHERE Country_Code IS NOT NULL AND NOT matched GROUP BY Country_Code
+"""
+APPROX_TOP_COUNTRIES_STREAM_SQL = f"""
+WITH {EVENTS_CTE}, c AS (SELECT Country_Code, count(*) AS messages FROM events
+                         WHERE Country_Code IS NOT NULL GROUP BY Country_Code)
+SELECT Country_Code, CAST(messages AS DOUBLE) AS messages_est FROM c
+WHERE messages >= 0.01 * (SELECT sum(messages) FROM c)
+"""
+_WINDOW_START = "to_timestamp(floor(epoch(timestamp) / 300) * 300)"
+STREAM_WINDOWED_STATUS_COUNTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT {_WINDOW_START} AS window_start, {_WINDOW_START} + INTERVAL 5 MINUTE AS window_end,
+       Flight_Status AS flight_status, count(*) AS n
+FROM events GROUP BY ALL
+"""
+STREAM_MALFORMED_RATE_SQL = f"""
+SELECT {_WINDOW_START} AS window_start, {_WINDOW_START} + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL OR NOT coalesce({json_object_sql(_TEXT)}, false)) AS unusable,
+       (count(*) FILTER (WHERE value IS NULL OR NOT coalesce({json_object_sql(_TEXT)}, false))) / count(*)
+         AS unusable_share
+FROM topic_messages GROUP BY ALL
+"""
+STREAM_DEDUP_MESSAGES_SQL = """
+WITH r AS (
+  SELECT partition, "offset", timestamp, value,
+         row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, "offset") AS rn,
+         count(*) OVER (PARTITION BY value) AS copies
+  FROM topic_messages WHERE value IS NOT NULL)
+SELECT partition, "offset", timestamp, value, copies FROM r WHERE rn = 1
+"""
+PASSENGER_CURRENT_STATUS_SQL = f"""
+WITH {EVENTS_CTE}, r AS (
+  SELECT *, row_number() OVER (PARTITION BY Passenger_ID ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+  FROM events WHERE Passenger_ID IS NOT NULL)
+SELECT Passenger_ID, Flight_Status, Country_Code, timestamp, partition, "offset" FROM r WHERE rn = 1
+"""
+_REQUIRED = ", ".join(f"'{k}'" for k in schemas.EVENT_FIELDS)
+# Every stored message is valid UTF-8, so the 'not_utf8' branch has no SQL twin.
+MESSAGE_QUARANTINE_SQL = f"""
+WITH t AS (SELECT partition, "offset", value,
+                  CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN decode(value) END AS txt
+           FROM topic_messages),
+r AS (
+  SELECT partition, "offset", value,
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN octet_length(value) = 0 THEN 'empty'
+              WHEN NOT {strict_json_sql('txt')} THEN 'invalid_json'
+              WHEN NOT {json_object_sql('txt')} THEN 'not_object'
+              WHEN NOT list_has_all(json_keys(txt), [{_REQUIRED}]) THEN 'missing_fields'
+         END AS reason
+  FROM t)
+SELECT partition, "offset", reason, value FROM r WHERE reason IS NOT NULL
+"""
+_REC_FIELDS = ", ".join(schemas.RECORD_FIELDS)
+_ALL_PRESENT = " AND ".join(f"{f} IS NOT NULL" for f in schemas.RECORD_FIELDS)
+_CLEAN_SELECT = ", ".join(
+    f"{DEPARTURE_DAY_SQL} AS departure_date" if f == "departure_date" else f for f in schemas.RECORD_FIELDS
+)
+_SILVER_SELECT = ", ".join(
+    [f"c.{f}" for f in schemas.SILVER_COLUMNS if f not in ("latitude", "longitude", "name")]
+    + ["k.latitude", "k.longitude", "k.name"]
+)
+STREAM_TO_SILVER_SQL = f"""
+WITH {DECODED_CTE},
+cleaned AS (SELECT {_CLEAN_SELECT} FROM (SELECT DISTINCT {_REC_FIELDS} FROM decoded WHERE {_ALL_PRESENT}))
+SELECT {_SILVER_SELECT} FROM cleaned c JOIN country_codes k ON c.country_code = k.country
+"""
