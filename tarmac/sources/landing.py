@@ -69,6 +69,14 @@ def land_lines(lines: DataFrame, name_col: str = "source_file",
     return with_landing_copies(wanted_lines(lines, name_col), name_col, duplicated)
 
 
+def base_name(col: str) -> Column:
+    """A file's base name from Spark's URI-encoded ``_metadata.file_name``.
+
+    A literal '+' is protected first, since URL decoding would read it as a space.
+    """
+    return F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B")))
+
+
 def _parse_header(line: str) -> list[str]:
     line = line.lstrip("﻿")
     return next(csv.reader(io.StringIO(line)))
@@ -115,7 +123,7 @@ def scan_landing_folder(
             .csv(paths)
         )
         cols = [F.col(f"_c{i}").alias(header_map.get(h, h)) for i, h in enumerate(header)]
-        parts.append(raw.select(F.col("_metadata.file_name").alias("source_file"), *cols))
+        parts.append(raw.select(base_name("_metadata.file_name").alias("source_file"), *cols))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
