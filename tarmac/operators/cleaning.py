@@ -9,6 +9,14 @@ from tarmac import schemas
 from tarmac.functions.dates import parse_departure_date
 
 
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; missing columns are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keep the named columns, in that order."""
     return df.select(*[F.col(f"`{c}`") for c in columns])

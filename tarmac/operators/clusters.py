@@ -32,7 +32,10 @@ def connected_components(nodes: DataFrame, id_col: str, key_sets: list[list[str]
                 term = F.col(c).isNotNull()
                 present = term if present is None else present & term
             mins = cur.where(present).groupBy(*ks).agg(F.min("label").alias(f"__m{i}"))
-            cur = cur.join(mins, on=ks, how="left")
+            # Rows without this key skip the join: null keys would all hash to one task.
+            linked = cur.where(present).join(mins, on=ks, how="left")
+            alone = cur.where(~present).withColumn(f"__m{i}", F.lit(None).cast("long"))
+            cur = linked.unionByName(alone)
         new_label = F.least("label", *[F.col(f"__m{i}") for i in range(len(key_sets))])
         nxt = cur.select(id_col, *key_cols, new_label.alias("label"), (new_label < F.col("label")).alias("__chg"))
         nxt = nxt.checkpoint()

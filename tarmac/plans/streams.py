@@ -25,7 +25,7 @@ from tarmac.plans.silver import DEPARTURE_DAY_SQL
 from tarmac.plans.topic import DECODED_CTE, decode_records
 from tarmac.session import new_state_dir
 from tarmac.sinks.topic import publish
-from tarmac.sinks.versioned import VersionedTable, snapshot_batches, upsert_batches
+from tarmac.sinks.versioned import ChangelogTable, changelog_batches
 from tarmac.sources.streams import TopicSource, read_ingest_stream, read_topic_stream
 from tarmac.sources.tables import table_path
 from tarmac.streaming import aggregates as agg
@@ -54,12 +54,12 @@ def to_files(stream: DataFrame, state: str) -> DataFrame:
 
 
 def to_upserts(stream: DataFrame, keys: list[str], state: str) -> DataFrame:
-    """Run an update-mode aggregate into a versioned keyed table and read it."""
+    """Run an update-mode aggregate into a keyed changelog table and read it merged."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, f"{state}/table", keys)
-    writer = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(table))
+    table = ChangelogTable(spark, f"{state}/table", keys)
+    writer = stream.writeStream.outputMode("update").foreachBatch(changelog_batches(table))
     run_available(writer, f"{state}/checkpoint")
-    current = table.read()
+    current = table.read(stream.schema)
     return current if current is not None else spark.createDataFrame([], stream.schema)
 
 
@@ -174,11 +174,11 @@ def run_stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = with_payload_fields(ingest_stream(spark, data_dir), "body", valid="__ok").where("__ok")
     domain = schemas.STATUS_DOMAIN
     aliases = [f"__s{i}" for i in range(len(domain))]
-    table = VersionedTable(spark, f"{state}/table", ["status"])
+    table = ChangelogTable(spark, f"{state}/table", ["status"])
     writer = agg.feed_status_totals(payloads).writeStream.outputMode("complete").foreachBatch(
-        snapshot_batches(table, lambda b: unpivot_counts(b, domain, aliases)))
+        changelog_batches(table, lambda b: unpivot_counts(b, domain, aliases)))
     run_available(writer, f"{state}/checkpoint")
-    current = table.read()
+    current = table.read_snapshot()
     if current is None:
         return spark.createDataFrame([(s, 0) for s in domain], "status string, n bigint")
     return current
@@ -298,3 +298,16 @@ WITH {DECODED_CTE},
 cleaned AS (SELECT {_CLEAN_SELECT} FROM (SELECT DISTINCT {_REC_FIELDS} FROM decoded WHERE {_ALL_PRESENT}))
 SELECT {_SILVER_SELECT} FROM cleaned c JOIN country_codes k ON c.country_code = k.country
 """
+
+
+def run_paced_replay(spark: SparkSession, data_dir: str, ticks: int = 3) -> DataFrame:
+    """Replay bronze in seq order through the paced clock in ``ticks`` ticks; return (seq, tick, value)."""
+    from tarmac.streaming.replay import paced_replay
+
+    landed = bronze(spark, data_dir)
+    n = landed.count()
+    state = new_state_dir(spark, "replay")
+    paced_replay(spark, landed, "seq", state, f"{state}/air_travel", rows_per_tick=max(1, -(-n // ticks)),
+                 interval="0 seconds")
+    return spark.read.schema("seq long, tick long, topic string, key binary, value binary").parquet(
+        f"{state}/air_travel").select("seq", "tick", "value")

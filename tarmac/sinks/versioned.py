@@ -1,10 +1,11 @@
-"""A keyed table kept current by micro-batch upserts, without a table format.
-
-Each micro-batch writes a complete new version folder ``v=<batch id>``; the
-current table is the newest version whose write committed (Spark's
-``_SUCCESS`` marker). A replayed batch recomputes the same version from the
-one before it, so replays neither lose nor repeat rows. Readers never see a
-half-written version.
+"""A keyed table kept current by micro-batch updates, without a table format.
+
+Each micro-batch of an update-mode query writes only the rows it changed, to
+its own folder ``batch=<id>`` (overwritten if the batch is replayed, so a
+replay neither loses nor repeats rows). Reading merges on the fly: for every
+key, the row from the newest committed batch. A write therefore costs the size
+of the batch, not of the table, and a hot key adds at most one row per batch.
+A complete-mode query's newest folder is the whole table by itself.
 """
 
 from __future__ import annotations
@@ -14,73 +15,52 @@ from pyspark.sql import functions as F
 
 from tarmac.session import list_dirs, path_exists
 
-PREFIX = "v="
+PREFIX = "batch="
 
 
-class VersionedTable:
+class ChangelogTable:
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _committed(self) -> list[int]:
+    def _path(self, batch_id: int) -> str:
+        return f"{self.root}/{PREFIX}{batch_id}"
+
+    def committed(self) -> list[int]:
+        """Batch ids whose folder was completely written (Spark's ``_SUCCESS`` marker)."""
         out = []
         for name in list_dirs(self.spark, self.root):
             if name.startswith(PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
                 out.append(int(name[len(PREFIX):]))
         return sorted(out)
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{PREFIX}{version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before`` if given), or None."""
-        versions = [v for v in self._committed() if before is None or v < before]
-        return self.spark.read.parquet(self._path(versions[-1])) if versions else None
-
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        """Replace the rows whose keys appear in ``updates``, add the new ones.
-
-        Keys compare null-safely, so a null key is a key of its own.
-        """
-        current = self.read(before=version)
-        if current is None:
-            merged = updates
-        else:
-            upd_keys = updates.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(self.keys)])
-            cond = [current[k].eqNullSafe(upd_keys[f"__k{i}"]) for i, k in enumerate(self.keys)]
-            merged = current.join(upd_keys, cond, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(self._path(version))
-
-    def replace(self, snapshot: DataFrame, version: int) -> None:
-        """Write ``snapshot`` as the whole table (complete-mode output)."""
-        snapshot.write.mode("overwrite").parquet(self._path(version))
-
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(self._path(batch_id))
 
-def _staged(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch once and read it back.
+    def read(self, schema=None) -> DataFrame | None:
+        """The current table: per key, the row of the newest committed batch."""
+        ids = self.committed()
+        if not ids:
+            return None
+        reader = self.spark.read.option("basePath", self.root)
+        log = reader.parquet(*[self._path(i) for i in ids])
+        values = [c for c in log.columns if c not in self.keys and c != "batch"]
+        latest = F.max_by(F.struct(*values), F.col("batch")).alias("__row")
+        merged = log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"__row.{c}") for c in values])
+        cols = schema.fieldNames() if schema is not None else [c for c in log.columns if c != "batch"]
+        return merged.select(*cols)
 
-    The merge reads the updates twice (their keys and their rows); reading a
-    staged copy runs the stream's stateful operators exactly once per batch.
-    """
-    path = f"{root}/_staging/batch={batch_id:012d}"
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(batch.schema).parquet(path)
-
-
-def upsert_batches(table: VersionedTable):
-    """A ``foreachBatch`` handler that upserts each batch of updated rows."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_staged(batch, table.root, batch_id), batch_id)
-
-    return handle
+    def read_snapshot(self) -> DataFrame | None:
+        """The newest committed batch alone (for complete-mode output)."""
+        ids = self.committed()
+        return self.spark.read.parquet(self._path(ids[-1])) if ids else None
 
 
-def snapshot_batches(table: VersionedTable, transform=None):
-    """A ``foreachBatch`` handler that stores each complete-mode result."""
+def changelog_batches(table: ChangelogTable, transform=None):
+    """A ``foreachBatch`` handler appending each batch's changed rows (one write)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.replace(transform(batch) if transform else batch, batch_id)
+        table.write_batch(transform(batch) if transform else batch, batch_id)
 
     return handle

@@ -12,15 +12,28 @@ from __future__ import annotations
 
 import csv
 import io
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas
+from tarmac.operators.cleaning import union_by_name
 from tarmac.session import first_line, list_files
 
 
+# Text is kept as written: no trimming, doubled quotes as the escape, an
+# unquoted empty field is null and a quoted "" stays an empty string.
+LANDING_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "mode": "PERMISSIVE",
+}
+
+
 def is_wanted_name(
     name: str,
     include: str = schemas.WANTED_MARKER,
@@ -112,19 +125,13 @@ def scan_landing_folder(
     for header, paths in groups.items():
         raw = (
             spark.read.schema(schemas.all_string_schema([f"_c{i}" for i in range(len(header))]))
-            .option("header", True)
-            .option("escape", '"')
+            .options(**LANDING_READ_OPTIONS)
             .option("multiLine", multiline)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("mode", "PERMISSIVE")
             .csv(paths)
         )
         cols = [F.col(f"_c{i}").alias(header_map.get(h, h)) for i, h in enumerate(header)]
         parts.append(raw.select(base_name("_metadata.file_name").alias("source_file"), *cols))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return union_by_name(parts)
 
 
 def land_folder(spark: SparkSession, directory: str, duplicated: str = schemas.DUPLICATED_FILE, **kw) -> DataFrame:

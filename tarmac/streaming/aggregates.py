@@ -1,8 +1,8 @@
 """Stateful stream aggregations: counters, windows, dedup, latest state.
 
 Each returns a streaming DataFrame meant for update output mode: a micro-batch
-emits only the groups it changed, and a ``VersionedTable`` upsert keeps the
-full result. Aggregates are partial before the shuffle, so a hot group (one
+emits only the groups it changed, and a ``ChangelogTable`` keeps the full
+result. Aggregates are partial before the shuffle, so a hot group (one
 country with a tenth of the events) costs one row per task, not a hot task.
 """
 

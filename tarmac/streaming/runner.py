@@ -45,3 +45,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout: float = DE
 def append_files(stream: DataFrame, path: str) -> DataStreamWriter:
     """An exactly-once Parquet file sink (its log makes replays invisible to readers)."""
     return stream.writeStream.format("parquet").option("path", path).outputMode("append")
+
+
+def microbatch_dispatch(stream: DataFrame, handler, checkpoint: str, once: bool = True,
+                        interval: str | None = None, timeout: float = DEFAULT_TIMEOUT) -> StreamingQuery:
+    """Call ``handler(batch_df, batch_id)`` on every micro-batch of ``stream``.
+
+    With ``once`` it processes what is available and waits for the end;
+    otherwise it returns the running query.
+    """
+    query = start(stream.writeStream.foreachBatch(handler), checkpoint, once=once, interval=interval)
+    return await_done(query, timeout) if once else query

@@ -154,3 +154,14 @@ def test_status_counts_stream_has_three_rows(spark, small_dir):
 def test_passthrough_stream_is_stateless(spark, small_dir):
     stream = read_topic_stream(spark, TopicSource(kind="files", path=table_path(small_dir, "topic_messages")))
     assert passthrough_envelopes(stream).isStreaming
+
+
+def test_paced_replay_publishes_in_order_once(spark, small_dir):
+    out = streams.run_paced_replay(spark, small_dir, ticks=3).collect()
+    n = streams.bronze(spark, small_dir).count()
+    assert len(out) == n
+    per_tick = {}
+    for r in out:
+        per_tick.setdefault(r.tick, []).append(r.seq)
+    assert sorted(per_tick) == [0, 1, 2]
+    assert max(per_tick[0]) <= min(per_tick[1]) and max(per_tick[1]) <= min(per_tick[2])
