@@ -63,7 +63,10 @@ def with_json_fields(df: DataFrame, text: str, fields: dict[str, str], valid: st
     ok = "__json_ok"
     keys = list(fields)
     raw = [f"__json_{i}" for i in range(len(keys))]
-    parsed = df.select("*", is_json_object(text).alias(ok), F.json_tuple(F.col(text), *keys).alias(*raw))
+    # The flag is computed below the generator, so filters on the fields refer
+    # to it instead of repeating the parse once per field.
+    flagged = df.select("*", is_json_object(text).alias(ok))
+    parsed = flagged.select("*", F.json_tuple(F.col(text), *keys).alias(*raw))
     out = [F.col(c) for c in df.columns]
     out += [F.when(F.col(ok), F.col(r)).alias(name) for r, name in zip(raw, fields.values())]
     if valid:
@@ -80,9 +83,10 @@ def _json_path(key: str) -> str:
 def json_number(text: Column | str, key: str) -> Column:
     """The key's JSON number as a double; null for strings, other types or null.
 
-    Only meaningful where the text is a valid JSON object.
+    ``text`` may be JSON text or an already parsed variant column.
     """
-    v = F.try_variant_get(F.try_parse_json(_c(text)), _json_path(key), "variant")
+    parsed = _c(text)
+    v = F.try_variant_get(parsed, _json_path(key), "variant")
     is_number = F.schema_of_variant(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
     return F.when(is_number, F.try_variant_get(v, "$", "double"))
 
@@ -122,9 +126,11 @@ def with_payload_fields(df: DataFrame, text: str, valid: str | None = None) -> D
     """
     mapping = {f: f for f in schemas.PAYLOAD_TEXT_FIELDS}
     out = with_json_fields(df, text, mapping, valid="__payload_ok")
+    # Parse once into a variant; both coordinates are read from it.
+    out = out.select("*", F.when(F.col("__payload_ok"), F.try_parse_json(F.col(text))).alias("__variant"))
     out = out.select(
-        "*",
-        *[F.when(F.col("__payload_ok"), json_number(text, k)).alias(k) for k in ("Latitude", "Longitude")],
+        *[c for c in out.columns if c != "__variant"],
+        *[json_number("__variant", k).alias(k) for k in ("Latitude", "Longitude")],
     )
     if valid:
         out = out.withColumnRenamed("__payload_ok", valid)
