@@ -302,12 +302,11 @@ SELECT {_SILVER_SELECT} FROM cleaned c JOIN country_codes k ON c.country_code =
 
 def run_paced_replay(spark: SparkSession, data_dir: str, ticks: int = 3) -> DataFrame:
     """Replay bronze in seq order through the paced clock in ``ticks`` ticks; return (seq, tick, value)."""
-    from tarmac.streaming.replay import paced_replay
+    from tarmac.streaming.replay import paced_replay, read_replayed
 
     landed = bronze(spark, data_dir)
     n = landed.count()
     state = new_state_dir(spark, "replay")
     paced_replay(spark, landed, "seq", state, f"{state}/air_travel", rows_per_tick=max(1, -(-n // ticks)),
                  interval="0 seconds")
-    return spark.read.schema("seq long, tick long, topic string, key binary, value binary").parquet(
-        f"{state}/air_travel").select("seq", "tick", "value")
+    return read_replayed(spark, f"{state}/air_travel").select("seq", "tick", "value")

@@ -21,12 +21,14 @@ def as_messages(df: DataFrame, topic: str = schemas.TOPIC, keep: list[str] | Non
 
 
 def publish(df: DataFrame, target: str, topic: str = schemas.TOPIC, kind: str = "files",
-            bootstrap_servers: str | None = None, keep: list[str] | None = None) -> None:
+            bootstrap_servers: str | None = None, keep: list[str] | None = None, replace: bool = False) -> None:
     """Append ``df``'s records to a topic, without a message key.
 
     Kafka: Spark's Kafka writer, which flushes its producers before each task
-    ends. Files: an appended Parquet folder of topic rows, committed with the
-    write job. Publishing runs on the executors; nothing passes the driver.
+    ends. Files: a Parquet folder of topic rows, committed with the write job;
+    ``replace`` overwrites the folder instead of appending, which makes a
+    retried publish of the same rows idempotent. Publishing runs on the
+    executors; nothing passes the driver.
     """
     msgs = as_messages(df, topic, keep).withColumn("timestamp", F.current_timestamp())
     if kind == "kafka":
@@ -37,6 +39,6 @@ def publish(df: DataFrame, target: str, topic: str = schemas.TOPIC, kind: str =
             .save()
         )
     elif kind == "files":
-        msgs.write.mode("append").parquet(target)
+        msgs.write.mode("overwrite" if replace else "append").parquet(target)
     else:
         raise ValueError(f"unknown topic kind {kind!r}")

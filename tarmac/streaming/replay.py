@@ -21,6 +21,15 @@ from tarmac.sinks.topic import publish
 from tarmac.streaming.runner import start
 
 
+TICK_FOLDER = "replayed_tick="
+
+
+def read_replayed(spark: SparkSession, target: str) -> DataFrame:
+    """Everything a replay published to ``target``, without the folder column."""
+    out = spark.read.parquet(target)
+    return out.drop(TICK_FOLDER.rstrip("="))
+
+
 def ticked(df: DataFrame, order_col: str, rows_per_tick: int) -> DataFrame:
     """Add ``tick``: 0 for the first ``rows_per_tick`` rows in order, 1 for the next, ..."""
     numbered = running_sums(df, order_col, {"__n": F.lit(1)})
@@ -32,6 +41,9 @@ def paced_replay(spark: SparkSession, df: DataFrame, order_col: str, state: str,
                  timeout: float = 3600.0) -> int:
     """Publish ``df`` to the file topic ``target``, one tick per trigger interval.
 
+    Each tick lands in its own folder under ``target`` (read them back with
+    ``read_replayed``).
+
     Returns the number of ticks published. ``keep`` lists columns to carry
     next to each message (the order column and ``tick`` are always kept).
     """
@@ -48,8 +60,11 @@ def paced_replay(spark: SparkSession, df: DataFrame, order_col: str, state: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         ticks = [r.value for r in batch.select("value").collect()]
         ticks = [t for t in ticks if t <= last]
+        for tick in ticks:
+            # One folder per tick, overwritten if the clock batch is replayed.
+            publish(table.where(F.col("tick") == tick), f"{target}/{TICK_FOLDER}{tick}", kind="files",
+                    keep=carry, replace=True)
         if ticks:
-            publish(table.where(F.col("tick").isin(ticks)), target, kind="files", keep=carry)
             write_text(spark, f"{state}/published", str(max(ticks)))
 
     clock = (
