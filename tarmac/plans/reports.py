@@ -124,21 +124,25 @@ def run_record_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(nodes, "seq", [["passenger_id"], ["__fn", "__ln", "__day"]])
 
 
-def run_country_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup rows that would enrich badly, one row per issue."""
-    dim = load(spark, data_dir, "country_codes")
+def lookup_audit(dim: DataFrame) -> DataFrame:
+    """Lookup rows that would enrich badly, one row per (code, issue)."""
     dups = dim.groupBy("country").agg(F.count(F.lit(1)).alias("__n"))
     d = dim.join(dups, dim["country"].eqNullSafe(dups["country"]), "left").select(dim["*"], "__n")
     issues = F.array(
         F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("missing_coordinates")),
         F.when((F.col("latitude") < -90) | (F.col("latitude") > 90), F.lit("latitude_out_of_range")),
         F.when((F.col("longitude") < -180) | (F.col("longitude") > 180), F.lit("longitude_out_of_range")),
-        F.when(~F.coalesce(F.col("country").rlike(r"^[A-Z]{2}$"), F.lit(False)), F.lit("bad_code")),
+        F.when(~F.coalesce(F.col("country").rlike(r"^[A-Z]{2}\z"), F.lit(False)), F.lit("bad_code")),
         F.when(F.col("__n") > 1, F.lit("duplicate_code")),
     )
     return d.select("country", F.explode(F.array_compact(issues)).alias("issue")).distinct()
 
 
+def run_country_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup rows that would enrich badly, one row per issue."""
+    return lookup_audit(load(spark, data_dir, "country_codes"))
+
+
 # --- silver -----------------------------------------------------------------
 
 def run_country_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:

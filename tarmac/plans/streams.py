@@ -53,11 +53,15 @@ def to_files(stream: DataFrame, state: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{state}/out")
 
 
-def to_upserts(stream: DataFrame, keys: list[str], state: str) -> DataFrame:
+# Micro-batches between compactions of a changelog table.
+COMPACT_EVERY = 20
+
+
+def to_upserts(stream: DataFrame, keys: list[str], state: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run an update-mode aggregate into a keyed changelog table and read it merged."""
     spark = stream.sparkSession
     table = ChangelogTable(spark, f"{state}/table", keys)
-    writer = stream.writeStream.outputMode("update").foreachBatch(changelog_batches(table))
+    writer = stream.writeStream.outputMode("update").foreachBatch(changelog_batches(table, compact_every=compact_every))
     run_available(writer, f"{state}/checkpoint")
     current = table.read(stream.schema)
     return current if current is not None else spark.createDataFrame([], stream.schema)
@@ -190,7 +194,7 @@ def run_serving_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = ingest_stream(spark, data_dir).writeStream.foreachBatch(feed_writer(f"{state}/feed"))
     run_available(writer, f"{state}/writer-checkpoint")
     reader = read_feed_stream(spark, f"{state}/feed")
-    return to_files(reader, f"{state}/reader")
+    return to_files(reader, f"{state}/reader").orderBy("request_id")
 
 
 # --- reference SQL (DuckDB, over the stored tables as views) -----------------

@@ -5,17 +5,24 @@ its own folder ``batch=<id>`` (overwritten if the batch is replayed, so a
 replay neither loses nor repeats rows). Reading merges on the fly: for every
 key, the row from the newest committed batch. A write therefore costs the size
 of the batch, not of the table, and a hot key adds at most one row per batch.
-A complete-mode query's newest folder is the whole table by itself.
+
+Compaction writes the merged table as a base ``base=<id>`` (aside, then an
+atomic rename); reads then take the newest base plus the batches after it, so
+read cost stays bounded however long the stream runs. A complete-mode query's
+newest batch folder is the whole table by itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import list_dirs, path_exists
+from tarmac.session import hadoop_fs, list_dirs, path_exists
 
-PREFIX = "batch="
+BATCH = "batch="
+BASE = "base="
 
 
 class ChangelogTable:
@@ -24,43 +31,72 @@ class ChangelogTable:
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/{PREFIX}{batch_id}"
-
-    def committed(self) -> list[int]:
-        """Batch ids whose folder was completely written (Spark's ``_SUCCESS`` marker)."""
+    def _ids(self, prefix: str) -> list[int]:
         out = []
         for name in list_dirs(self.spark, self.root):
-            if name.startswith(PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[len(PREFIX):]))
+            if name.startswith(prefix) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(int(name[len(prefix):]))
         return sorted(out)
 
+    def committed(self) -> list[int]:
+        """Batch ids whose folder was completely written (Spark's ``_SUCCESS`` marker)."""
+        return self._ids(BATCH)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self._path(batch_id))
+        batch.write.mode("overwrite").parquet(f"{self.root}/{BATCH}{batch_id}")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != "batch"]
+        latest = F.max_by(F.struct(*values), F.col("batch")).alias("__row")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"__row.{c}") for c in values])
 
     def read(self, schema=None) -> DataFrame | None:
         """The current table: per key, the row of the newest committed batch."""
-        ids = self.committed()
-        if not ids:
+        bases = self._ids(BASE)
+        base = bases[-1] if bases else None
+        ids = [i for i in self.committed() if base is None or i > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/{BASE}{base}").withColumn("batch", F.lit(base)))
+        if ids:
+            log = self.spark.read.option("basePath", self.root).parquet(*[f"{self.root}/{BATCH}{i}" for i in ids])
+            parts.append(log.withColumn("batch", F.col("batch").cast("long")))
+        if not parts:
             return None
-        reader = self.spark.read.option("basePath", self.root)
-        log = reader.parquet(*[self._path(i) for i in ids])
-        values = [c for c in log.columns if c not in self.keys and c != "batch"]
-        latest = F.max_by(F.struct(*values), F.col("batch")).alias("__row")
-        merged = log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"__row.{c}") for c in values])
-        cols = schema.fieldNames() if schema is not None else [c for c in log.columns if c != "batch"]
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].select(*parts[0].columns))
+        merged = self._merge(rows.withColumn("batch", F.col("batch").cast("long")))
+        cols = schema.fieldNames() if schema is not None else [c for c in rows.columns if c != "batch"]
         return merged.select(*cols)
 
+    def compact(self) -> None:
+        """Write the merged table as a new base at the newest committed batch."""
+        ids = self.committed()
+        bases = self._ids(BASE)
+        if not ids or (bases and bases[-1] >= ids[-1]):
+            return
+        current = self.read()
+        aside = f"{self.root}/_compacting-{uuid.uuid4().hex[:8]}"
+        current.write.parquet(aside)
+        fs, src = hadoop_fs(self.spark, aside)
+        _, dst = hadoop_fs(self.spark, f"{self.root}/{BASE}{ids[-1]}")
+        if not fs.rename(src, dst):
+            raise RuntimeError(f"could not publish compacted base at batch {ids[-1]}")
+
     def read_snapshot(self) -> DataFrame | None:
         """The newest committed batch alone (for complete-mode output)."""
         ids = self.committed()
-        return self.spark.read.parquet(self._path(ids[-1])) if ids else None
+        return self.spark.read.parquet(f"{self.root}/{BATCH}{ids[-1]}") if ids else None
+
 
+def changelog_batches(table: ChangelogTable, transform=None, compact_every: int | None = None):
+    """A ``foreachBatch`` handler appending each batch's changed rows (one write).
 
-def changelog_batches(table: ChangelogTable, transform=None):
-    """A ``foreachBatch`` handler appending each batch's changed rows (one write)."""
+    With ``compact_every``, the table is compacted after every that many batches.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(transform(batch) if transform else batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     return handle

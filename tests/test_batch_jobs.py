@@ -191,3 +191,14 @@ def test_json_jobs_stay_in_the_jvm(spark, small_dir, run):
     df.collect()
     plan = _plan(df)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_lookup_audit_on_made_up_rows(spark):
+    # Made-up lookup rows, one per kind of problem.
+    rows = [("US", 37.0, -96.0, "ok"), ("FR", None, 2.0, "no lat"), ("XX", 91.0, 0.0, "lat"),
+            ("YY", 0.0, -181.0, "lon"), ("us", 1.0, 1.0, "lower"), ("AB\n", 1.0, 1.0, "newline"),
+            ("DD", 1.0, 1.0, "dup 1"), ("DD", 1.0, 1.0, "dup 2"), (None, 1.0, 1.0, "null code")]
+    dim = spark.createDataFrame(rows, "country string, latitude double, longitude double, name string")
+    got = {(r.country, r.issue) for r in reports.lookup_audit(dim).collect()}
+    assert got == {("FR", "missing_coordinates"), ("XX", "latitude_out_of_range"), ("YY", "longitude_out_of_range"),
+                   ("us", "bad_code"), ("AB\n", "bad_code"), ("DD", "duplicate_code"), (None, "bad_code")}

@@ -165,3 +165,14 @@ def test_paced_replay_publishes_in_order_once(spark, small_dir):
         per_tick.setdefault(r.tick, []).append(r.seq)
     assert sorted(per_tick) == [0, 1, 2]
     assert max(per_tick[0]) <= min(per_tick[1]) and max(per_tick[1]) <= min(per_tick[2])
+
+
+def test_changelog_compaction_keeps_the_table(spark, small_dir, topic_dir, scratch):
+    add_rest(small_dir, topic_dir)
+    def build(s):
+        return agg.latest_status(event_fields(s, keep=["timestamp", "partition", "offset"]))
+
+    compacted = streams.to_upserts(build(topic(spark, topic_dir)), ["Passenger_ID"], os.path.join(scratch, "c"),
+                                   compact_every=2)
+    assert any(d.startswith("base=") for d in os.listdir(os.path.join(scratch, "c", "table")))
+    assert same(compacted, streams.run_passenger_current_status(spark, small_dir))
