@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac import schemas
 from tarmac.functions.dates import parse_departure_date
 from tarmac.operators.cleaning import dedup_rows, drop_null_rows, project_columns, records, with_parsed_date
 from tarmac.operators.enrich import bounded_broadcast, geo_join_anti, geo_join_inner
 from tarmac.plans.bronze import BRONZE_CTE, bronze
-from tarmac.sinks.files import write_csv_layer
+from tarmac.session import new_state_dir
+from tarmac.sinks.files import read_csv_layer, write_csv_layer
 from tarmac.sources.lookup import conform_lookup
 from tarmac.sources.tables import load
 
@@ -85,6 +87,19 @@ def run_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_flights(bronze(spark, data_dir), country_lookup(spark, data_dir))
 
 
+def silver_schema() -> T.StructType:
+    """Silver's column types: text, except the parsed date and the coordinates."""
+    typed = {"departure_date": T.DateType(), "latitude": T.DoubleType(), "longitude": T.DoubleType()}
+    return T.StructType([T.StructField(c, typed.get(c, T.StringType()), True) for c in schemas.SILVER_COLUMNS])
+
+
+def run_silver_csv_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver delivered as a headed CSV layer in one part, read back with its schema."""
+    path = new_state_dir(spark, "silver-csv") + "/silver"
+    write_silver(run_silver_flights(spark, data_dir), path, single_file=True)
+    return read_csv_layer(spark, path, silver_schema())
+
+
 def run_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_rows(records(bronze(spark, data_dir)))
 

@@ -14,6 +14,7 @@ CASES = [
     (bronze.run_preview_rows, bronze.PREVIEW_ROWS_SQL),
     (bronze.run_file_row_counts, bronze.FILE_ROW_COUNTS_SQL),
     (silver.run_silver_flights, silver.SILVER_FLIGHTS_SQL),
+    (silver.run_silver_csv_layer, silver.SILVER_FLIGHTS_SQL),
     (silver.run_dedup_rows, silver.DEDUP_ROWS_SQL),
     (silver.run_complete_records, silver.COMPLETE_RECORDS_SQL),
     (silver.run_stage_row_counts, silver.STAGE_ROW_COUNTS_SQL),
