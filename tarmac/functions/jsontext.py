@@ -32,9 +32,9 @@ def is_json_object(text: Column | str) -> Column:
     """True when the text is a strict JSON object (``{}`` included)."""
     t = _c(text)
     return F.coalesce(
-        F.try_parse_json(t).isNotNull()
-        & F.json_object_keys(t).isNotNull()
-        & t.rlike(r"\}\s*$"),
+        F.json_object_keys(t).isNotNull()
+        & t.rlike(r"\}\s*$")
+        & F.try_parse_json(t).isNotNull(),
         F.lit(False),
     )
 

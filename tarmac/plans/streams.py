@@ -23,7 +23,7 @@ from tarmac.plans.silver import country_lookup
 from tarmac.plans.feed import escape_html_sql, json_field_sql, json_object_sql, strict_json_sql
 from tarmac.plans.silver import DEPARTURE_DAY_SQL
 from tarmac.plans.topic import DECODED_CTE, decode_records
-from tarmac.session import new_state_dir
+from tarmac.session import list_dirs, new_state_dir
 from tarmac.sinks.topic import publish
 from tarmac.sinks.versioned import ChangelogTable, changelog_batches
 from tarmac.sources.streams import TopicSource, read_ingest_stream, read_topic_stream
@@ -91,10 +91,9 @@ def run_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         split_handler(f"{state}/quarantine", f"{state}/clean"))
     run_available(writer, f"{state}/checkpoint")
     schema = "partition int, offset bigint, reason string, value binary"
-    try:
-        return spark.read.schema(schema).parquet(f"{state}/quarantine/batch=*")
-    except Exception:
+    if not any(d.startswith("batch=") for d in list_dirs(spark, f"{state}/quarantine")):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state}/quarantine/batch=*")
 
 
 def run_stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def base_name(col: str) -> Column:
 
 
 def _parse_header(line: str) -> list[str]:
-    line = line.lstrip("﻿")
+    line = line.lstrip("\ufeff")
     return next(csv.reader(io.StringIO(line)))
 
 

@@ -29,7 +29,7 @@ Delayed,P2,Bo,Kern,FR,6/8/2022
 Cancelled,P6,Fay,Ito,UM,4/18/2022
 Diverted,P7,Gus,Roy,FR,2/30/2022
 """
-COUNTRIES = """﻿country,latitude,longitude,name
+COUNTRIES = """\ufeffcountry,latitude,longitude,name
 US,37.0,-96.0,United States
 FR,46.0,2.0,France
 NA,-23.0,18.0,Namibia
