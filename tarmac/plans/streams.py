@@ -30,7 +30,7 @@ from tarmac.sources.streams import TopicSource, read_ingest_stream, read_topic_s
 from tarmac.sources.tables import table_path
 from tarmac.streaming import aggregates as agg
 from tarmac.streaming.events import enrich_events, event_fields, live_markers, passthrough_envelopes
-from tarmac.streaming.feed import feed_writer, read_feed_stream
+from tarmac.streaming.feed import read_feed_stream, start_feed_writer
 from tarmac.streaming.quarantine import split_handler
 from tarmac.streaming.runner import append_files, run_available
 
@@ -190,7 +190,7 @@ def run_stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_serving_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the ingest log into the durable feed, then drain it with one reader."""
     state = new_state_dir(spark, "serving-feed")
-    writer = ingest_stream(spark, data_dir).writeStream.foreachBatch(feed_writer(f"{state}/feed"))
+    writer = start_feed_writer(ingest_stream(spark, data_dir), f"{state}/feed")
     run_available(writer, f"{state}/writer-checkpoint")
     reader = read_feed_stream(spark, f"{state}/feed")
     return to_files(reader, f"{state}/reader").orderBy("request_id")

@@ -18,7 +18,7 @@ from tarmac.plans import streams
 from tarmac.sources.streams import TopicSource, read_ingest_stream, read_topic_stream
 from tarmac.streaming import aggregates as agg
 from tarmac.streaming.events import enrich_events, event_fields, passthrough_envelopes
-from tarmac.streaming.feed import feed_writer, read_feed, read_feed_stream
+from tarmac.streaming.feed import read_feed, read_feed_stream, start_feed_writer
 from tarmac.streaming.runner import run_available
 from tarmac.sources.tables import table_path
 
@@ -127,7 +127,7 @@ def test_serving_feed_readers(spark, small_dir, scratch, data_root):
     feed_root = os.path.join(scratch, "feed")
 
     def write_feed():
-        w = read_ingest_stream(spark, ingest, max_files=1).writeStream.foreachBatch(feed_writer(feed_root))
+        w = start_feed_writer(read_ingest_stream(spark, ingest, max_files=1), feed_root)
         run_available(w, os.path.join(scratch, "writer-ck"))
 
     write_feed()
