@@ -21,9 +21,11 @@ def parse_departure_date(col: Column | str) -> Column:
     """Parse a raw month/day/year text into a date; anything else gives null.
 
     The separator is normalised first. The match is taken from the start of the
-    text, and impossible calendar days (2/30, month 13) give null rather than an
-    error, whatever the session's ANSI or parser settings.
+    text, and impossible calendar days (2/30, month 13, year 0000) give null
+    rather than an error, whatever the session's ANSI or parser settings.
     """
     text = normalize_date_separator(col)
     matched = F.regexp_extract(text, DATE_PREFIX_PATTERN, 1)
-    return F.try_to_date(F.nullif(matched, F.lit("")), DATE_FORMAT)
+    # Year 0000 is no calendar year (1 BC precedes AD 1); Python cannot hold it either.
+    usable = F.when(~matched.endswith("/0000"), F.nullif(matched, F.lit("")))
+    return F.try_to_date(usable, DATE_FORMAT)

@@ -130,9 +130,10 @@ def run_departure_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FIELDS = ", ".join(schemas.RECORD_FIELDS)
 _ALL_PRESENT = " AND ".join(f"{f} IS NOT NULL" for f in schemas.RECORD_FIELDS)
+_DATE_MATCH_SQL = r"regexp_extract(replace(departure_date, '-', '/'), '^\s*(\d{1,2}/\d{1,2}/\d{4})(\D|$)', 1)"
 DEPARTURE_DAY_SQL = (
-    "CAST(try_strptime(nullif(regexp_extract(replace(departure_date, '-', '/'), "
-    r"'^\s*(\d{1,2}/\d{1,2}/\d{4})(\D|$)', 1), ''), '%m/%d/%Y') AS DATE)"
+    f"CAST(try_strptime(CASE WHEN NOT suffix({_DATE_MATCH_SQL}, '/0000') THEN nullif({_DATE_MATCH_SQL}, '') END, "
+    "'%m/%d/%Y') AS DATE)"
 )
 _CLEAN_SELECT = ", ".join(
     f"{DEPARTURE_DAY_SQL} AS departure_date" if f == "departure_date" else f for f in schemas.RECORD_FIELDS
