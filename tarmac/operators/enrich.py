@@ -12,20 +12,33 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 
-# Largest lookup broadcast to every task (rows); a country table is ~250.
+# Largest side broadcast to every task: rows, and bytes of its values plus a
+# per-row allowance for the hash table. A country table is ~250 rows, ~10 kB.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 64
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` if it holds at most ``max_rows`` rows, else return it as is.
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``dim`` if it is proven small, else return it as is.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large. Streaming frames are returned unchanged.
+    One job reads at most ``max_rows + 1`` rows and sums their value sizes;
+    the hint is given only when both the row count and the byte estimate are
+    within bounds, so a long text column cannot slip a large broadcast past a
+    row limit. Beyond the bounds the planner's shuffle join (with adaptive
+    skew splitting) takes over. Streaming frames are returned unchanged.
     """
     if dim.isStreaming:
         return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in dim.columns]
+    row_bytes = sum(sizes[1:], sizes[0])
+    probe = dim.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("b")
+    ).first()
+    n, b = int(probe["n"]), int(probe["b"])
+    small = n <= max_rows and b + n * ROW_OVERHEAD_BYTES <= max_bytes
+    return F.broadcast(dim) if small else dim
 
 
 def geo_join_inner(df: DataFrame, dim: DataFrame, key: str = schemas.JOIN_KEY,

@@ -202,3 +202,20 @@ def test_lookup_audit_on_made_up_rows(spark):
     got = {(r.country, r.issue) for r in reports.lookup_audit(dim).collect()}
     assert got == {("FR", "missing_coordinates"), ("XX", "latitude_out_of_range"), ("YY", "longitude_out_of_range"),
                    ("us", "bad_code"), ("AB\n", "bad_code"), ("DD", "duplicate_code"), (None, "bad_code")}
+
+
+def test_broadcast_only_when_proven_small(spark):
+    from tarmac.operators import enrich
+
+    small = spark.createDataFrame([("US", 1.0)], "country string, latitude double")
+    many = spark.range(20).selectExpr("cast(id as string) as country")
+    wide = spark.createDataFrame([("X" * 5000,)], "country string")
+    fact = spark.createDataFrame([("US",)], "country string")
+
+    def broadcasts(side, **kw):
+        joined = fact.join(enrich.bounded_broadcast(side, **kw), "country")
+        return "broadcast" in joined._jdf.queryExecution().analyzed().toString().lower()
+
+    assert broadcasts(small)
+    assert not broadcasts(many, max_rows=10)
+    assert not broadcasts(wide, max_bytes=1000)
