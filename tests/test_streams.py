@@ -176,3 +176,46 @@ def test_changelog_compaction_keeps_the_table(spark, small_dir, topic_dir, scrat
                                    compact_every=2)
     assert any(d.startswith("base=") for d in os.listdir(os.path.join(scratch, "c", "table")))
     assert same(compacted, streams.run_passenger_current_status(spark, small_dir))
+
+
+def test_feed_status_counts_resume(spark, small_dir, scratch):
+    from tarmac.functions.jsontext import with_payload_fields
+    from tarmac.operators.counts import unpivot_counts
+    from tarmac.sinks.versioned import ChangelogTable, changelog_batches
+    from tarmac import schemas
+
+    src = table_path(small_dir, "ingest_requests")
+    ingest = os.path.join(scratch, "ingest")
+    streamdata.split_into_files(src, ingest, 3, lambda df: df["request_id"], stop=2)
+    table = ChangelogTable(spark, os.path.join(scratch, "table"), ["status"])
+    aliases = [f"__s{i}" for i in range(3)]
+
+    def run():
+        payloads = with_payload_fields(read_ingest_stream(spark, ingest, max_files=1), "body", valid="ok").where("ok")
+        w = agg.feed_status_totals(payloads).writeStream.outputMode("complete").foreachBatch(
+            changelog_batches(table, lambda b: unpivot_counts(b, schemas.STATUS_DOMAIN, aliases)))
+        run_available(w, os.path.join(scratch, "ck"))
+
+    run()
+    streamdata.split_into_files(src, ingest, 3, lambda df: df["request_id"], start=2)
+    run()
+    assert same(table.read_snapshot(), streams.run_stream_status_counts(spark, small_dir))
+
+
+def test_quarantine_resumes(spark, small_dir, topic_dir, scratch):
+    from tarmac.streaming.quarantine import split_handler
+
+    def run():
+        w = topic(spark, topic_dir).writeStream.foreachBatch(
+            split_handler(os.path.join(scratch, "q"), os.path.join(scratch, "clean")))
+        run_available(w, os.path.join(scratch, "ck"))
+
+    run()
+    add_rest(small_dir, topic_dir)
+    run()
+    got = spark.read.schema("partition int, offset bigint, reason string, value binary").parquet(
+        os.path.join(scratch, "q", "batch=*"))
+    clean = spark.read.parquet(os.path.join(scratch, "clean", "batch=*"))
+    assert same(got, streams.run_message_quarantine(spark, small_dir))
+    total = spark.read.parquet(table_path(small_dir, "topic_messages")).count()
+    assert got.count() + clean.count() == total
