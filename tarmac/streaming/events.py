@@ -44,10 +44,15 @@ def live_markers(enriched: DataFrame) -> DataFrame:
     return map_markers(enriched, ["partition", "offset"])
 
 
-def with_delivery_columns(enriched: DataFrame, topic: str = schemas.TOPIC) -> DataFrame:
-    """Add the JSON payload and the idempotency key '{topic}-{partition}-{offset}'."""
+def with_idempotency_key(df: DataFrame, topic: str = schemas.TOPIC) -> DataFrame:
+    """Add the idempotency key '{topic}-{partition}-{offset}' of each message."""
     key = F.concat(F.lit(topic + "-"), F.col("partition").cast("string"), F.lit("-"), F.col("offset").cast("string"))
-    return enriched.select("*", payload_json().alias("payload"), key.alias("idempotency_key"))
+    return df.withColumn("idempotency_key", key)
+
+
+def with_delivery_columns(enriched: DataFrame, topic: str = schemas.TOPIC) -> DataFrame:
+    """Add the JSON payload and the idempotency key of each enriched event."""
+    return with_idempotency_key(enriched.select("*", payload_json().alias("payload")), topic)
 
 
 def http_delivery(transport_factory, body_col: str = "payload", retries: int = 3, backoff: float = 0.5):

@@ -12,7 +12,8 @@ from tarmac.plans import streams
 from tarmac.sinks.http import deliver
 from tarmac.sources.streams import TopicSource, read_topic_stream
 from tarmac.sources.tables import table_path
-from tarmac.streaming.events import enrich_events, http_delivery, with_delivery_columns
+from tarmac.streaming.events import (enrich_events, http_delivery, passthrough_envelopes, with_delivery_columns,
+                                    with_idempotency_key)
 from tarmac.streaming.runner import run_available
 
 
@@ -45,3 +46,17 @@ def test_delivery_fails_after_bounded_retries(spark, scratch):
     with pytest.raises(Exception):
         deliver(df, lambda: RecordingTransport(scratch, fail_first=10), retries=2, backoff=0.0)
     assert recorded(scratch) == []
+
+
+def test_passthrough_posts_every_envelope(spark, small_dir, scratch):
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    stream = read_topic_stream(spark, TopicSource(path=table_path(small_dir, "topic_messages")))
+    writer = with_idempotency_key(passthrough_envelopes(stream)).writeStream.foreachBatch(
+        http_delivery(lambda: RecordingTransport(sent), body_col="message", backoff=0.0))
+    run_available(writer, os.path.join(scratch, "ck"))
+    got = recorded(sent)
+    raw = spark.read.parquet(table_path(small_dir, "topic_messages"))
+    want = {f"air_travel-{r.partition}-{r.offset}": (None if r.value is None else bytes(r.value).decode("utf-8"))
+            for r in raw.collect()}
+    assert {g["headers"]["Idempotency-Key"]: json.loads(g["body"])["message"] for g in got} == want
