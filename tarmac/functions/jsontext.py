@@ -19,8 +19,9 @@ def _c(col: Column | str) -> Column:
 
 
 def decode_message(col: Column | str = "value") -> Column:
-    """Decode message bytes as UTF-8 text."""
-    return _c(col).cast("string")
+    """Decode message bytes as UTF-8 text; bytes that are not valid UTF-8 give null."""
+    c = _c(col)
+    return F.when(F.is_valid_utf8(c), c.cast("string"))
 
 
 def is_strict_json(text: Column | str) -> Column:

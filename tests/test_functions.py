@@ -99,3 +99,17 @@ def test_colors_labels_popups(spark):
     assert out[0][2] == "<b>A&lt;b C&amp;d</b><br>Passenger ID: P1<br>Flight Status: Delayed"
     assert out[1][3] == "Passenger ID: P2, Name: null X, Flight Status: Cancelled"
     assert [r[4] for r in out] == ["Delayed", "Cancelled", "On Time", "Unknown", "on time"]
+
+
+def test_undecodable_bytes_are_not_records(spark):
+    from tarmac.plans.topic import decode_records
+    from tarmac.streaming.quarantine import quarantine_reason
+
+    # Made-up message values: one valid record, one with a stray 0xff byte.
+    good = b'{"Passenger ID": "AbCdEf", "First Name": "Zo\xc3\xab"}'
+    bad = b'{"Passenger ID": "AbCdEf\xff"}'
+    df = spark.createDataFrame([(0, 1, good), (0, 2, bad)], "partition int, offset long, value binary")
+    out = decode_records(df.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()
+    assert [(r.valid, r.passenger_id, r.first_name) for r in out] == [(True, "AbCdEf", "Zoë"), (False, None, None)]
+    reasons = [r[0] for r in df.orderBy("offset").select(quarantine_reason("value")).collect()]
+    assert reasons == ["missing_fields", "not_utf8"]
