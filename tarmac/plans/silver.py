@@ -8,7 +8,9 @@ null dates and null coordinates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +54,32 @@ def write_silver(df: DataFrame, path: str, single_file: bool = False) -> None:
     write_csv_layer(df, path, single_file=single_file)
 
 
+def write_silver_reporting(bronze_df: DataFrame, dim: DataFrame, path: str, single_file: bool = False,
+                           fields: list[str] | None = None) -> dict[str, int]:
+    """Write silver and return the row counts after landing, dedup, null dropping and the join.
+
+    The counts are observed during the write itself, so no stage is computed
+    twice. Observation points keep the null filter above the dedup (it is no
+    longer pushed into the scan), which is why plain ``silver_flights`` is
+    the default.
+    """
+    fields = fields or schemas.RECORD_FIELDS
+    tag = uuid.uuid4().hex[:8]
+    obs = {k: Observation(f"{k}-{tag}") for k in ("raw", "deduplicated", "complete", "silver")}
+
+    def count(df: DataFrame, stage: str) -> DataFrame:
+        return df.observe(obs[stage], F.count(F.lit(1)).alias("n"))
+
+    distinct = count(dedup_rows(records(count(bronze_df, "raw"), fields)), "deduplicated")
+    complete = count(drop_null_rows(distinct, fields), "complete")
+    joined = geo_join_inner(with_parsed_date(complete), dim)
+    key = schemas.JOIN_KEY
+    silver = count(project_columns(joined, [key] + [f for f in fields if f != key] + ["latitude", "longitude", "name"]),
+                   "silver")
+    write_silver(silver, path, single_file=single_file)
+    return {stage: int(o.get["n"]) for stage, o in obs.items()}
+
+
 def stage_row_counts(bronze_df: DataFrame, dim: DataFrame) -> DataFrame:
     """Rows raw, after dedup, after null dropping and in silver, in one shuffle.
 

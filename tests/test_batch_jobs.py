@@ -219,3 +219,18 @@ def test_broadcast_only_when_proven_small(spark):
     assert broadcasts(small)
     assert not broadcasts(many, max_rows=10)
     assert not broadcasts(wide, max_bytes=1000)
+
+
+def test_silver_write_reports_stage_counts(spark, small_dir, scratch):
+    from tarmac.sinks.files import read_csv_layer
+
+    landed = bronze.bronze(spark, small_dir)
+    dim = silver.country_lookup(spark, small_dir)
+    out = os.path.join(scratch, "silver")
+    counts = silver.write_silver_reporting(landed, dim, out, single_file=True)
+    want = {r.stage: r.n for r in silver.run_stage_row_counts(spark, small_dir).collect()}
+    assert counts == want
+    import oracle
+
+    back = read_csv_layer(spark, out, silver.silver_schema())
+    assert oracle.spark_rows(back) == oracle.spark_rows(silver.run_silver_flights(spark, small_dir))
