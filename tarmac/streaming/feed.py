@@ -81,6 +81,23 @@ def start_feed_writer(requests: DataFrame, feed_root: str):
     return delivery_candidates(requests).writeStream.outputMode("update").foreachBatch(feed_writer(feed_root))
 
 
+ACCEPTED_STATUS = 202
+REFUSED_STATUS = 400
+
+
+def ingest_responses(requests: DataFrame) -> DataFrame:
+    """The status answered to each request: 202 when its body is strict JSON, else 400.
+
+    Stateless, so it runs on a stream as well as on a batch of requests.
+    """
+    accepted = is_strict_json("body")
+    return requests.select(
+        "request_id",
+        F.when(accepted, F.lit(ACCEPTED_STATUS)).otherwise(F.lit(REFUSED_STATUS)).alias("status"),
+        F.when(accepted, F.lit(None).cast("string")).otherwise(F.lit("body is not JSON")).alias("error"),
+    )
+
+
 def read_feed_stream(spark: SparkSession, feed_root: str, max_files: int | None = None) -> DataFrame:
     """A reader's stream over the feed; order rows by request_id within a batch."""
     reader = spark.readStream.schema(FEED_SCHEMA)

@@ -128,3 +128,14 @@ def test_schema_report_of_inferred_scan(spark, scratch):
     names = [r.column_name for r in report.orderBy("position").collect()]
     assert names[:2] == ["Passenger ID", "First Name"]
     assert {r.data_type for r in report.collect()} <= {"string", "int", "date", "timestamp", "double"}
+
+
+def test_unknown_columns_pass_through(spark, scratch):
+    root = scratch
+    with open(os.path.join(root, "Airline Seats.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Passenger ID,Seat,Flight Status\nS1,12A,On Time\n")
+    with open(os.path.join(root, "Airline Dataset.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Flight Status,Passenger ID\nDelayed,S2\n")
+    rows = {r.passenger_id: r for r in landing.scan_landing_folder(spark, root).collect()}
+    assert rows["S1"]["Seat"] == "12A" and rows["S2"]["Seat"] is None
+    assert rows["S2"].flight_status == "Delayed"

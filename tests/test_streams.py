@@ -219,3 +219,18 @@ def test_quarantine_resumes(spark, small_dir, topic_dir, scratch):
     assert same(got, streams.run_message_quarantine(spark, small_dir))
     total = spark.read.parquet(table_path(small_dir, "topic_messages")).count()
     assert got.count() + clean.count() == total
+
+
+def test_refused_requests_get_an_error_status(spark, small_dir, scratch):
+    from tarmac.streaming.feed import ingest_responses
+
+    stream = read_ingest_stream(spark, table_path(small_dir, "ingest_requests"))
+    answered = streams.to_files(ingest_responses(stream), os.path.join(scratch, "responses"))
+    requests = spark.read.parquet(table_path(small_dir, "ingest_requests"))
+    assert answered.count() == requests.count()
+    refused = {r.request_id for r in answered.where("status = 400").collect()}
+    con = oracle.duckdb_over(small_dir)
+    from tarmac.plans.feed import strict_json_sql
+
+    want = {r[0] for r in con.sql(f"SELECT request_id FROM ingest_requests WHERE NOT {strict_json_sql('body')}").fetchall()}
+    assert refused == want and refused
