@@ -23,7 +23,7 @@ from tarmac.plans.silver import country_lookup
 from tarmac.plans.feed import escape_html_sql, json_field_sql, json_object_sql, strict_json_sql
 from tarmac.plans.silver import DEPARTURE_DAY_SQL
 from tarmac.plans.topic import DECODED_CTE, decode_records
-from tarmac.session import list_dirs, new_state_dir
+from tarmac.session import list_dirs, new_state_dir, path_exists
 from tarmac.sinks.topic import publish
 from tarmac.sinks.versioned import ChangelogTable, changelog_batches
 from tarmac.sources.streams import TopicSource, read_ingest_stream, read_topic_stream
@@ -50,6 +50,9 @@ def to_files(stream: DataFrame, state: str) -> DataFrame:
     """Run an append stream into an exactly-once Parquet sink and read the sink."""
     spark = stream.sparkSession
     run_available(append_files(stream, f"{state}/out"), f"{state}/checkpoint")
+    if not path_exists(spark, f"{state}/out/_spark_metadata"):
+        # No micro-batch ran: the input held nothing yet.
+        return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(f"{state}/out")
 
 
@@ -312,4 +315,4 @@ def run_paced_replay(spark: SparkSession, data_dir: str, ticks: int = 3) -> Data
     state = new_state_dir(spark, "replay")
     paced_replay(spark, landed, "seq", state, f"{state}/air_travel", rows_per_tick=max(1, -(-n // ticks)),
                  interval="0 seconds")
-    return read_replayed(spark, f"{state}/air_travel").select("seq", "tick", "value")
+    return read_replayed(spark, f"{state}/air_travel", "seq bigint, tick bigint, value binary")

@@ -117,7 +117,8 @@ def scan_landing_folder(
     header_map = schemas.HEADER_TO_FIELD if header_map is None else header_map
     files = [(n, p) for n, p in list_files(spark, directory) if is_wanted_name(n, include, exclude, suffix)]
     if not files:
-        raise FileNotFoundError(f"no wanted landing files in {directory}")
+        # Nothing landed yet: an empty table with the known columns.
+        return spark.createDataFrame([], schemas.all_string_schema(["source_file"] + list(header_map.values())))
     groups: dict[tuple[str, ...], list[str]] = {}
     for _, path in files:
         groups.setdefault(tuple(_parse_header(first_line(spark, path))), []).append(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.running import running_sums
-from tarmac.session import read_text, write_text
+from tarmac.session import list_dirs, read_text, write_text
 from tarmac.sinks.topic import publish
 from tarmac.streaming.runner import start
 
@@ -24,10 +24,11 @@ from tarmac.streaming.runner import start
 TICK_FOLDER = "replayed_tick="
 
 
-def read_replayed(spark: SparkSession, target: str) -> DataFrame:
-    """Everything a replay published to ``target``, without the folder column."""
-    out = spark.read.parquet(target)
-    return out.drop(TICK_FOLDER.rstrip("="))
+def read_replayed(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Everything a replay published to ``target`` (``schema`` of the published rows)."""
+    if not any(d.startswith(TICK_FOLDER) for d in list_dirs(spark, target)):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(target).drop(TICK_FOLDER.rstrip("=")).select(*spark.createDataFrame([], schema).columns)
 
 
 def ticked(df: DataFrame, order_col: str, rows_per_tick: int) -> DataFrame:
@@ -48,10 +49,11 @@ def paced_replay(spark: SparkSession, df: DataFrame, order_col: str, state: str,
     next to each message (the order column and ``tick`` are always kept).
     """
     staged = f"{state}/staged"
+    plan = ticked(df, order_col, rows_per_tick)
     if read_text(spark, f"{state}/staged.done") is None:
-        ticked(df, order_col, rows_per_tick).write.mode("overwrite").partitionBy("tick").parquet(staged)
+        plan.write.mode("overwrite").partitionBy("tick").parquet(staged)
         write_text(spark, f"{state}/staged.done", "ok")
-    table = spark.read.parquet(staged)
+    table = spark.read.schema(plan.schema).parquet(staged)
     last = table.agg(F.max("tick")).first()[0]
     if last is None:
         return 0
