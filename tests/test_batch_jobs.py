@@ -234,3 +234,11 @@ def test_silver_write_reports_stage_counts(spark, small_dir, scratch):
 
     back = read_csv_layer(spark, out, silver.silver_schema())
     assert oracle.spark_rows(back) == oracle.spark_rows(silver.run_silver_flights(spark, small_dir))
+
+
+def test_schema_report_lists_bronze_columns(spark, small_dir):
+    report = bronze.run_schema_report(spark, small_dir).orderBy("position").collect()
+    assert [r.column_name for r in report] == schemas.BRONZE_COLUMNS
+    types = {r.column_name: r.data_type for r in report}
+    assert types["seq"] in ("int", "bigint") and types["passenger_id"] == "string"
+    assert all(r.nullable for r in report)

@@ -234,3 +234,19 @@ def test_refused_requests_get_an_error_status(spark, small_dir, scratch):
 
     want = {r[0] for r in con.sql(f"SELECT request_id FROM ingest_requests WHERE NOT {strict_json_sql('body')}").fetchall()}
     assert refused == want and refused
+
+
+def test_microbatch_dispatch_sees_every_row_once(spark, small_dir, topic_dir, scratch):
+    from tarmac.streaming.runner import microbatch_dispatch
+
+    add_rest(small_dir, topic_dir)
+    out = os.path.join(scratch, "batches")
+
+    def handler(batch, batch_id):
+        batch.select("partition", "offset").write.mode("overwrite").parquet(f"{out}/b={batch_id}")
+
+    microbatch_dispatch(topic(spark, topic_dir), handler, os.path.join(scratch, "ck"))
+    got = spark.read.parquet(out)
+    assert got.select("b").distinct().count() == N_FILES
+    want = spark.read.parquet(table_path(small_dir, "topic_messages")).select("partition", "offset")
+    assert same(got.select("partition", "offset"), want)
