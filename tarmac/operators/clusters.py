@@ -7,6 +7,11 @@ shuffle) and a join on the key. Labels only decrease, and the loop stops when
 a round changes nothing; after it every line carries the smallest id of its
 component. Each round's labels are checkpointed to the shared checkpoint
 folder, which cuts the lineage and survives executor loss.
+
+Each link key is encoded once as one exact string: the JSON of its columns,
+or, for a line missing any of them, a value naming only that line. Keys are
+then never null, so lines without a key spread over the tasks like any other
+instead of all hashing to one, and each round needs one inner join per key.
 """
 
 from __future__ import annotations
@@ -15,6 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def link_key(cols: list[str], id_col: str):
+    """An exact string key: shared by lines with equal non-null ``cols``, unique otherwise."""
+    present = None
+    for c in cols:
+        term = F.col(c).isNotNull()
+        present = term if present is None else present & term
+    shared = F.to_json(F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)]))
+    alone = F.to_json(F.struct(F.col(id_col).alias("line")))
+    return F.when(present, shared).otherwise(alone)
+
+
 def connected_components(nodes: DataFrame, id_col: str, key_sets: list[list[str]], max_rounds: int = 200) -> DataFrame:
     """Return (id_col, cluster) where cluster is the smallest id in the component.
 
@@ -22,22 +38,17 @@ def connected_components(nodes: DataFrame, id_col: str, key_sets: list[list[str]
     link two rows when all are non-null and equal. Rows with a null in a key
     set take no part in that key's links.
     """
-    key_cols = sorted({c for ks in key_sets for c in ks})
-    state = nodes.select(id_col, *key_cols, F.col(id_col).alias("label")).checkpoint()
+    keys = [f"__key{i}" for i in range(len(key_sets))]
+    state = nodes.select(
+        id_col, *[link_key(ks, id_col).alias(k) for ks, k in zip(key_sets, keys)], F.col(id_col).alias("label")
+    ).checkpoint()
     for _ in range(max_rounds):
         cur = state
-        for i, ks in enumerate(key_sets):
-            present = None
-            for c in ks:
-                term = F.col(c).isNotNull()
-                present = term if present is None else present & term
-            mins = cur.where(present).groupBy(*ks).agg(F.min("label").alias(f"__m{i}"))
-            # Rows without this key skip the join: null keys would all hash to one task.
-            linked = cur.where(present).join(mins, on=ks, how="left")
-            alone = cur.where(~present).withColumn(f"__m{i}", F.lit(None).cast("long"))
-            cur = linked.unionByName(alone)
-        new_label = F.least("label", *[F.col(f"__m{i}") for i in range(len(key_sets))])
-        nxt = cur.select(id_col, *key_cols, new_label.alias("label"), (new_label < F.col("label")).alias("__chg"))
+        for i, k in enumerate(keys):
+            mins = cur.groupBy(k).agg(F.min("label").alias(f"__m{i}"))
+            cur = cur.join(mins, k, "inner")
+        new_label = F.least("label", *[F.col(f"__m{i}") for i in range(len(keys))])
+        nxt = cur.select(id_col, *keys, new_label.alias("label"), (new_label < F.col("label")).alias("__chg"))
         nxt = nxt.checkpoint()
         changed = nxt.where("__chg").limit(1).count()
         state = nxt.drop("__chg")

@@ -55,6 +55,12 @@ class ChangelogTable:
         bases = self._ids(BASE)
         base = bases[-1] if bases else None
         ids = [i for i in self.committed() if base is None or i > base]
+        cols = schema.fieldNames() if schema is not None else None
+        if len(ids) + (base is not None) == 1:
+            # One folder already holds one row per key: nothing to merge.
+            only = f"{self.root}/{BASE}{base}" if base is not None else f"{self.root}/{BATCH}{ids[0]}"
+            single = self.spark.read.parquet(only)
+            return single.select(*(cols or single.columns))
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(f"{self.root}/{BASE}{base}").withColumn("batch", F.lit(base)))
@@ -65,8 +71,7 @@ class ChangelogTable:
             return None
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].select(*parts[0].columns))
         merged = self._merge(rows.withColumn("batch", F.col("batch").cast("long")))
-        cols = schema.fieldNames() if schema is not None else [c for c in rows.columns if c != "batch"]
-        return merged.select(*cols)
+        return merged.select(*(cols or [c for c in rows.columns if c != "batch"]))
 
     def compact(self) -> None:
         """Write the merged table as a new base at the newest committed batch."""
