@@ -155,7 +155,7 @@ def replace_null_tokens(df: DataFrame, columns: list[str] | None = None,
 
 
 def scan_csv_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Header-and-inference CSV read, as an exploratory notebook does it."""
+    """Header-and-inference CSV read, the quick way to look at an unknown file."""
     return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
 
 
