@@ -22,6 +22,7 @@ def batch_stream_compare(silver: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def run_batch_stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-status counts of silver beside those of the enriched stream, with their difference."""
     return batch_stream_compare(run_silver_flights(spark, data_dir), run_stream_enrichment(spark, data_dir))
 
 

@@ -129,22 +129,27 @@ def run_silver_csv_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct bronze record (nulls equal, text exact)."""
     return dedup_rows(records(bronze(spark, data_dir)))
 
 
 def run_complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows whose fifteen record fields are all present (copies kept)."""
     return drop_null_rows(bronze(spark, data_dir), schemas.RECORD_FIELDS)
 
 
 def run_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows raw, after dedup, after null dropping and in silver."""
     return stage_row_counts(bronze(spark, data_dir), country_lookup(spark, data_dir))
 
 
 def run_unmatched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned records that silver drops because their country code has no lookup entry."""
     return unmatched_flights(bronze(spark, data_dir), country_lookup(spark, data_dir))
 
 
 def run_unmatched_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of cleaned records that find no country in the lookup."""
     return run_unmatched_flights(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
 
 

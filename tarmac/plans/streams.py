@@ -79,10 +79,12 @@ def run_stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message unparsed, wrapped as {"message": text}, as delivered."""
     return to_files(passthrough_envelopes(topic_stream(spark, data_dir)), new_state_dir(spark, "passthrough"))
 
 
 def run_live_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map markers from the enriched stream: coordinates, status colour and escaped popup."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir))
     return to_files(live_markers(events), new_state_dir(spark, "live-markers"))
 
@@ -120,6 +122,7 @@ def run_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stateful streams -----------------------------------------------------------
 
 def run_stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of enriched events per country code, with coordinates."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir))
     out = to_upserts(agg.country_counts(events), ["Country_Code", "Latitude", "Longitude"],
                      new_state_dir(spark, "country-counts"))
@@ -127,6 +130,7 @@ def run_stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed events per country code that matches no lookup entry."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir), matched="matched")
     return to_upserts(agg.unmatched_code_counts(events), ["Country_Code"], new_state_dir(spark, "unmatched-codes"))
 
@@ -141,18 +145,21 @@ def run_approx_top_countries_stream(spark: SparkSession, data_dir: str, share: f
 
 
 def run_approx_daily_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages (exact) and an HLL++ estimate of distinct passengers per UTC day of the stream."""
     events = event_fields(topic_stream(spark, data_dir), keep=["timestamp"])
     out = to_upserts(agg.daily_distinct_passengers(events), ["day"], new_state_dir(spark, "daily-passengers"))
     return out.select("day", "messages", F.col("passengers_est").cast("double").alias("passengers_est"))
 
 
 def run_stream_windowed_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per five-minute event-time window and flight status, late data included."""
     events = event_fields(topic_stream(spark, data_dir), keep=["timestamp"])
     return to_upserts(agg.windowed_status_counts(events), ["window_start", "flight_status"],
                       new_state_dir(spark, "windowed-status"))
 
 
 def run_stream_malformed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and unusable messages per five-minute window of message time."""
     out = to_upserts(agg.windowed_malformed(topic_stream(spark, data_dir)), ["window_start"],
                      new_state_dir(spark, "malformed-rate"))
     return out.select("window_start", "window_end", "messages", "unusable",
@@ -160,10 +167,12 @@ def run_stream_malformed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message per distinct value (the earliest) with its number of copies."""
     return to_upserts(agg.first_copies(topic_stream(spark, data_dir)), ["value"], new_state_dir(spark, "dedup"))
 
 
 def run_passenger_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's latest streamed status, kept as a table keyed by passenger id."""
     events = event_fields(topic_stream(spark, data_dir), keep=["timestamp", "partition", "offset"])
     return to_upserts(agg.latest_status(events), ["Passenger_ID"], new_state_dir(spark, "passenger-status"))
 

@@ -113,3 +113,11 @@ def test_undecodable_bytes_are_not_records(spark):
     assert [(r.valid, r.passenger_id, r.first_name) for r in out] == [(True, "AbCdEf", "Zoë"), (False, None, None)]
     reasons = [r[0] for r in df.orderBy("offset").select(quarantine_reason("value")).collect()]
     assert reasons == ["missing_fields", "not_utf8"]
+
+
+def test_command_line_lists_every_job():
+    from tarmac.__main__ import jobs
+
+    names = set(jobs())
+    assert {"silver_flights", "stream_enrichment", "serving_feed", "record_clusters", "paced_replay"} <= names
+    assert all(callable(fn) for fn in jobs().values())
