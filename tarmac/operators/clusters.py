@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpoint_root
+
 
 def link_key(cols: list[str], id_col: str):
     """An exact string key: shared by lines with equal non-null ``cols``, unique otherwise."""
@@ -38,6 +40,7 @@ def connected_components(nodes: DataFrame, id_col: str, key_sets: list[list[str]
     link two rows when all are non-null and equal. Rows with a null in a key
     set take no part in that key's links.
     """
+    checkpoint_root(nodes.sparkSession)  # checkpoint() below needs the shared folder
     keys = [f"__key{i}" for i in range(len(key_sets))]
     state = nodes.select(
         id_col, *[link_key(ks, id_col).alias(k) for ks, k in zip(key_sets, keys)], F.col(id_col).alias("label")
