@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.functions.dates import parse_departure_date
-from tarmac.operators.cleaning import project_columns, records
+from tarmac.operators.cleaning import records
 from tarmac.operators.clusters import connected_components
 from tarmac.operators.counts import status_counts, status_flags
 from tarmac.operators.enrich import bounded_broadcast
