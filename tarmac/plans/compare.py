@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.counts import status_counts
-from tarmac.plans.silver import SILVER_CTE, run_silver_flights
+from tarmac.plans.silver import SILVER_CTE, silver_table
 from tarmac.plans.streams import EVENTS_CTE, run_stream_enrichment
 
 
@@ -23,7 +23,7 @@ def batch_stream_compare(silver: DataFrame, events: DataFrame) -> DataFrame:
 
 def run_batch_stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-status counts of silver beside those of the enriched stream, with their difference."""
-    return batch_stream_compare(run_silver_flights(spark, data_dir), run_stream_enrichment(spark, data_dir))
+    return batch_stream_compare(silver_table(spark, data_dir), run_stream_enrichment(spark, data_dir))
 
 
 # --- reference SQL (DuckDB, over the stored tables as views) -----------------

@@ -13,7 +13,7 @@ from tarmac.operators.counts import status_counts, status_flags
 from tarmac.operators.enrich import bounded_broadcast
 from tarmac.operators.running import running_sums
 from tarmac.plans.bronze import BRONZE_CTE, WANTED_LINES_CTE, bronze, flight_lines, run_filtered_file_scan
-from tarmac.plans.silver import DEPARTURE_DAY_SQL, SILVER_CTE, country_lookup, run_silver_flights
+from tarmac.plans.silver import DEPARTURE_DAY_SQL, SILVER_CTE, country_lookup, silver_table
 from tarmac.sources.tables import load
 
 ON_TIME, CANCELLED, DELAYED = schemas.STATUS_DOMAIN
@@ -147,7 +147,7 @@ def run_country_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_country_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: silver flights, distinct passengers and the country's coordinates."""
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy("country_code", "name", "latitude", "longitude").agg(
         F.count(F.lit(1)).alias("flights"), F.countDistinct("passenger_id").alias("passengers")
     )
@@ -155,14 +155,14 @@ def run_country_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_country_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver flights per country code and exact flight status."""
-    return run_silver_flights(spark, data_dir).groupBy("country_code", "flight_status").agg(
+    return silver_table(spark, data_dir).groupBy("country_code", "flight_status").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def run_monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver flights per departure month and exact flight status."""
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy(F.trunc("departure_date", "month").alias("month"), "flight_status").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -179,7 +179,7 @@ def _status_totals(df: DataFrame):
 
 def run_country_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: silver flights, status counts and the cancelled and delayed shares."""
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy("country_code").agg(*_status_totals(s)).select(
         "country_code", "flights", "on_time", "cancelled", "delayed",
         (F.col("cancelled") / F.col("flights")).alias("cancelled_rate"),
@@ -189,7 +189,7 @@ def run_country_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver flights and cancellations per departure day (null dates one group)."""
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy("departure_date").agg(
         F.count(F.lit(1)).alias("flights"), F.count_if(_is("flight_status", CANCELLED)).alias("cancelled")
     )
@@ -197,7 +197,7 @@ def run_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_passenger_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per passenger: silver flights, distinct countries, first and last departure."""
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy("passenger_id").agg(
         F.count(F.lit(1)).alias("flights"),
         F.countDistinct("country_code").alias("countries"),
@@ -208,13 +208,13 @@ def run_passenger_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_silver_surplus_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows occurring more than once (records that differed only in date spelling)."""
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy(*schemas.SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def run_weekday_status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISO weekday: silver flights with a date and the delayed and cancelled shares."""
-    s = run_silver_flights(spark, data_dir).where(F.col("departure_date").isNotNull())
+    s = silver_table(spark, data_dir).where(F.col("departure_date").isNotNull())
     return s.groupBy((F.weekday("departure_date") + 1).alias("weekday")).agg(
         F.count(F.lit(1)).alias("flights"),
         (F.count_if(_is("flight_status", DELAYED)) / F.count(F.lit(1))).alias("delayed_share"),
@@ -228,7 +228,7 @@ def run_approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFr
     The sketch has a fixed size per group, so memory does not grow with the
     number of passengers; rsd 0.01 keeps every group well inside 5%.
     """
-    s = run_silver_flights(spark, data_dir)
+    s = silver_table(spark, data_dir)
     return s.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("flights"),
         F.approx_count_distinct("passenger_id", 0.01).cast("double").alias("passengers_est"),

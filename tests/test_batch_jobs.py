@@ -242,3 +242,22 @@ def test_schema_report_lists_bronze_columns(spark, small_dir):
     types = {r.column_name: r.data_type for r in report}
     assert types["seq"] in ("int", "bigint") and types["passenger_id"] == "string"
     assert all(r.nullable for r in report)
+
+
+def test_reports_read_a_stored_silver_table(spark, small_dir, scratch):
+    import shutil
+
+    import oracle
+    from tarmac.sinks.files import write_parquet_layer
+    from tarmac.sources.tables import table_path
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in ["flight_records", "country_codes", "topic_messages", "ingest_requests"]:
+        shutil.copy(table_path(small_dir, name), table_path(folder, name))
+    computed = reports.run_country_status_counts(spark, folder)
+    assert not any("silver_flights.parquet" in f for f in computed.inputFiles())
+    write_parquet_layer(silver.run_silver_flights(spark, folder), table_path(folder, "silver_flights"))
+    stored = reports.run_country_status_counts(spark, folder)
+    assert all("silver_flights.parquet" in f for f in stored.inputFiles())
+    assert oracle.spark_rows(stored) == oracle.spark_rows(computed)
