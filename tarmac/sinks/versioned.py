@@ -31,16 +31,26 @@ class ChangelogTable:
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _ids(self, prefix: str) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith(prefix) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[len(prefix):]))
-        return sorted(out)
+    def _listed(self, prefix: str) -> list[int]:
+        return sorted(int(n[len(prefix):]) for n in list_dirs(self.spark, self.root) if n.startswith(prefix))
 
-    def committed(self) -> list[int]:
-        """Batch ids whose folder was completely written (Spark's ``_SUCCESS`` marker)."""
-        return self._ids(BATCH)
+    def _done(self, prefix: str, i: int) -> bool:
+        return path_exists(self.spark, f"{self.root}/{prefix}{i}/_SUCCESS")
+
+    def _latest_base(self) -> int | None:
+        """The newest completely written base, checking from the newest down."""
+        for i in reversed(self._listed(BASE)):
+            if self._done(BASE, i):
+                return i
+        return None
+
+    def committed(self, after: int | None = None) -> list[int]:
+        """Completely written batch ids (Spark's ``_SUCCESS`` marker), newer than ``after``.
+
+        Only folders past ``after`` are checked, so the cost follows the batches
+        since the last compaction, not the life of the stream.
+        """
+        return [i for i in self._listed(BATCH) if (after is None or i > after) and self._done(BATCH, i)]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/{BATCH}{batch_id}")
@@ -52,9 +62,8 @@ class ChangelogTable:
 
     def read(self, schema=None) -> DataFrame | None:
         """The current table: per key, the row of the newest committed batch."""
-        bases = self._ids(BASE)
-        base = bases[-1] if bases else None
-        ids = [i for i in self.committed() if base is None or i > base]
+        base = self._latest_base()
+        ids = self.committed(after=base)
         cols = schema.fieldNames() if schema is not None else None
         if len(ids) + (base is not None) == 1:
             # One folder already holds one row per key: nothing to merge.
@@ -75,9 +84,9 @@ class ChangelogTable:
 
     def compact(self) -> None:
         """Write the merged table as a new base at the newest committed batch."""
-        ids = self.committed()
-        bases = self._ids(BASE)
-        if not ids or (bases and bases[-1] >= ids[-1]):
+        base = self._latest_base()
+        ids = self.committed(after=base)
+        if not ids:
             return
         current = self.read()
         aside = f"{self.root}/_compacting-{uuid.uuid4().hex[:8]}"
@@ -89,8 +98,10 @@ class ChangelogTable:
 
     def read_snapshot(self) -> DataFrame | None:
         """The newest committed batch alone (for complete-mode output)."""
-        ids = self.committed()
-        return self.spark.read.parquet(f"{self.root}/{BATCH}{ids[-1]}") if ids else None
+        for i in reversed(self._listed(BATCH)):
+            if self._done(BATCH, i):
+                return self.spark.read.parquet(f"{self.root}/{BATCH}{i}")
+        return None
 
 
 def changelog_batches(table: ChangelogTable, transform=None, compact_every: int | None = None):
