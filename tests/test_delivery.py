@@ -60,3 +60,22 @@ def test_passthrough_posts_every_envelope(spark, small_dir, scratch):
     want = {f"air_travel-{r.partition}-{r.offset}": (None if r.value is None else bytes(r.value).decode("utf-8"))
             for r in raw.collect()}
     assert {g["headers"]["Idempotency-Key"]: json.loads(g["body"])["message"] for g in got} == want
+
+
+def test_enrichment_service_runs_until_stopped(spark, small_dir, scratch):
+    from tarmac.streaming.service import start_enrichment_service
+
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    source = TopicSource(path=table_path(small_dir, "topic_messages"))
+    query = start_enrichment_service(spark, source, streams.static_lookup(spark, small_dir), os.path.join(scratch, "ck"),
+                                     transport_factory=lambda: RecordingTransport(sent), table=os.path.join(scratch, "t"),
+                                     interval="1 second", backoff=0.0)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    n = spark.read.parquet(table_path(small_dir, "topic_messages")).count()
+    assert len(recorded(sent)) == n
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == n
