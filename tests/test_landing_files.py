@@ -139,3 +139,11 @@ def test_unknown_columns_pass_through(spark, scratch):
     rows = {r.passenger_id: r for r in landing.scan_landing_folder(spark, root).collect()}
     assert rows["S1"]["Seat"] == "12A" and rows["S2"]["Seat"] is None
     assert rows["S2"].flight_status == "Delayed"
+
+
+def test_quoted_line_breaks_with_multiline(spark, scratch):
+    with open(os.path.join(scratch, "Airline Notes.csv"), "w", encoding="utf-8") as fh:
+        fh.write('Passenger ID,Pilot Name,Flight Status\nM1,"Ann\nLee",On Time\nM2,"Say ""hi""",Delayed\n')
+    rows = {r.passenger_id: r for r in landing.scan_landing_folder(spark, scratch, multiline=True).collect()}
+    assert rows["M1"].pilot_name == "Ann\nLee" and rows["M2"].pilot_name == 'Say "hi"'
+    assert len(rows) == 2
