@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -117,3 +118,15 @@ def first_line(spark: SparkSession, path: str) -> str:
         return line or ""
     finally:
         stream.close()
+
+
+def first_lines(spark: SparkSession, paths: list[str], workers: int = 16) -> list[str]:
+    """First line of each file, read concurrently (a few bytes per file).
+
+    Used to group landing files by header before scanning them; concurrent
+    reads keep this quick for tens of thousands of files.
+    """
+    if len(paths) <= 1:
+        return [first_line(spark, p) for p in paths]
+    with ThreadPoolExecutor(max_workers=min(workers, len(paths))) as pool:
+        return list(pool.map(lambda p: first_line(spark, p), paths))

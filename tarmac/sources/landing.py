@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators.cleaning import union_by_name
-from tarmac.session import first_line, list_files
+from tarmac.session import first_lines, list_files
 
 
 # Text is kept as written: no trimming, doubled quotes as the escape, an
@@ -120,8 +120,9 @@ def scan_landing_folder(
         # Nothing landed yet: an empty table with the known columns.
         return spark.createDataFrame([], schemas.all_string_schema(["source_file"] + list(header_map.values())))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for _, path in files:
-        groups.setdefault(tuple(_parse_header(first_line(spark, path))), []).append(path)
+    paths = [p for _, p in files]
+    for path, line in zip(paths, first_lines(spark, paths)):
+        groups.setdefault(tuple(_parse_header(line)), []).append(path)
     parts = []
     for header, paths in groups.items():
         raw = (
