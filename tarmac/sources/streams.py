@@ -45,19 +45,30 @@ def _file_stream(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(path)
 
 
+def kafka_options(source: TopicSource) -> dict[str, str]:
+    """Options of Spark's Kafka source for ``source``: one topic, from its starting offsets.
+
+    Data loss (offsets expired before they were read) fails the query instead
+    of being skipped; ``max_per_trigger`` caps offsets per micro-batch.
+    """
+    if not source.bootstrap_servers:
+        raise ValueError("a Kafka topic source needs bootstrap_servers")
+    opts = {
+        "kafka.bootstrap.servers": source.bootstrap_servers,
+        "subscribe": source.topic,
+        "startingOffsets": source.starting_offsets,
+        "failOnDataLoss": "true",
+    }
+    if source.max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(int(source.max_per_trigger))
+    opts.update(source.options)
+    return opts
+
+
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """An unbounded DataFrame of topic messages, from the earliest offset by default."""
     if source.kind == "kafka":
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", source.bootstrap_servers)
-            .option("subscribe", source.topic)
-            .option("startingOffsets", source.starting_offsets)
-            .option("failOnDataLoss", "true")
-        )
-        if source.max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", int(source.max_per_trigger))
-        return reader.options(**source.options).load()
+        return spark.readStream.format("kafka").options(**kafka_options(source)).load()
     if source.kind == "files":
         return _file_stream(spark, source.path, schemas.TOPIC_SCHEMA, source.max_per_trigger)
     raise ValueError(f"unknown topic source kind {source.kind!r}")

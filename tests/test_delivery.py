@@ -79,3 +79,31 @@ def test_enrichment_service_runs_until_stopped(spark, small_dir, scratch):
     n = spark.read.parquet(table_path(small_dir, "topic_messages")).count()
     assert len(recorded(sent)) == n
     assert spark.read.parquet(os.path.join(scratch, "t")).count() == n
+
+
+def test_passthrough_service_posts_envelopes(spark, small_dir, scratch):
+    from tarmac.streaming.service import start_passthrough_service
+
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    query = start_passthrough_service(spark, TopicSource(path=table_path(small_dir, "topic_messages")),
+                                      os.path.join(scratch, "ck"), transport_factory=lambda: RecordingTransport(sent),
+                                      interval="1 second", backoff=0.0)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = recorded(sent)
+    assert len(got) == spark.read.parquet(table_path(small_dir, "topic_messages")).count()
+    assert all(set(json.loads(g["body"])) == {"message"} for g in got)
+
+
+def test_kafka_options():
+    from tarmac.sources.streams import kafka_options
+
+    opts = kafka_options(TopicSource(kind="kafka", bootstrap_servers="broker:9092", max_per_trigger=1000,
+                                     options={"kafka.security.protocol": "SSL"}))
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "air_travel", "startingOffsets": "earliest",
+                    "failOnDataLoss": "true", "maxOffsetsPerTrigger": "1000", "kafka.security.protocol": "SSL"}
+    with pytest.raises(ValueError):
+        kafka_options(TopicSource(kind="kafka"))
