@@ -7,7 +7,7 @@ or a single file (read as its folder filtered to that name).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ class TopicSource:
     ``kind`` is 'kafka' (``bootstrap_servers`` and ``topic`` required) or
     'files' (``path`` to a Parquet file or folder of topic rows).
     ``max_per_trigger`` bounds a micro-batch (files or Kafka offsets).
+    ``min_partitions`` splits Kafka offset ranges into at least that many tasks
+    (default: the session's parallelism), so a topic with few partitions is
+    still decoded by every core rather than one task per topic partition.
     """
 
     kind: str = "files"
@@ -30,6 +33,7 @@ class TopicSource:
     topic: str = schemas.TOPIC
     starting_offsets: str = "earliest"
     max_per_trigger: int | None = None
+    min_partitions: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
 
@@ -61,6 +65,8 @@ def kafka_options(source: TopicSource) -> dict[str, str]:
     }
     if source.max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(source.max_per_trigger))
+    if source.min_partitions:
+        opts["minPartitions"] = str(int(source.min_partitions))
     opts.update(source.options)
     return opts
 
@@ -68,6 +74,8 @@ def kafka_options(source: TopicSource) -> dict[str, str]:
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """An unbounded DataFrame of topic messages, from the earliest offset by default."""
     if source.kind == "kafka":
+        if source.min_partitions is None:
+            source = replace(source, min_partitions=spark.sparkContext.defaultParallelism)
         return spark.readStream.format("kafka").options(**kafka_options(source)).load()
     if source.kind == "files":
         return _file_stream(spark, source.path, schemas.TOPIC_SCHEMA, source.max_per_trigger)

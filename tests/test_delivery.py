@@ -102,8 +102,9 @@ def test_kafka_options():
     from tarmac.sources.streams import kafka_options
 
     opts = kafka_options(TopicSource(kind="kafka", bootstrap_servers="broker:9092", max_per_trigger=1000,
-                                     options={"kafka.security.protocol": "SSL"}))
+                                     min_partitions=64, options={"kafka.security.protocol": "SSL"}))
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "air_travel", "startingOffsets": "earliest",
-                    "failOnDataLoss": "true", "maxOffsetsPerTrigger": "1000", "kafka.security.protocol": "SSL"}
+                    "failOnDataLoss": "true", "maxOffsetsPerTrigger": "1000", "minPartitions": "64",
+                    "kafka.security.protocol": "SSL"}
     with pytest.raises(ValueError):
         kafka_options(TopicSource(kind="kafka"))
