@@ -31,6 +31,7 @@ def test_departure_dates(spark):
     assert got == [want for _, want in DATE_CASES]
 
 
+# Made-up message texts, several deliberately broken (truncated, bare NaN, single quotes).
 JSON_CASES = [
     ('{"a b":"x","c":"y"}', "x", "y"),
     ('{"a b":12.0,"c":null}', "12.0", None),
@@ -55,6 +56,7 @@ def test_json_fields(spark):
 
 
 def test_json_kinds(spark):
+    # Made-up bodies, some deliberately invalid.
     texts = ["", "{}", '{"a":1}', "[1]", "null", "12", '"On Time"', "nope", '{"a":NaN}', '{"a":1', None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(jsontext.json_kind("t")).collect()]

@@ -61,6 +61,7 @@ objects = st.dictionaries(st.sampled_from(KEYS), values, max_size=4)
 
 
 def corrupt(text, how):
+    """Deliberately break a generated JSON text (made up for the test)."""
     if how == "truncate":
         return text[: max(0, len(text) - 2)]
     if how == "nan" and text.endswith("}") and len(text) > 2:
