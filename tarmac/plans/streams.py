@@ -3,8 +3,9 @@
 Each ``run_*`` function starts its Structured Streaming query with a fresh
 checkpoint under the session's checkpoint folder, processes all available
 input (``availableNow``), waits for it, and returns the query's output table
-as a batch DataFrame. Deployed continuously, the same queries run with a
-processing-time trigger against Kafka (see ``tarmac.sources.streams``).
+as a batch DataFrame. Deployed continuously, the same transformations run on
+a processing-time trigger against Kafka (``tarmac.streaming.service``,
+``tarmac.sources.streams.TopicSource``).
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from tarmac.operators.cleaning import drop_null_rows, project_columns
 from tarmac.operators.counts import unpivot_counts
 from tarmac.operators.enrich import geo_join_inner
 from tarmac.plans.bronze import bronze
-from tarmac.plans.silver import country_lookup
 from tarmac.plans.feed import escape_html_sql, json_field_sql, json_object_sql, strict_json_sql
-from tarmac.plans.silver import DEPARTURE_DAY_SQL
+from tarmac.plans.silver import DEPARTURE_DAY_SQL, country_lookup
 from tarmac.plans.topic import DECODED_CTE, decode_records
 from tarmac.session import list_dirs, new_state_dir, path_exists
 from tarmac.sinks.topic import publish
