@@ -20,6 +20,15 @@ def as_messages(df: DataFrame, topic: str = schemas.TOPIC, keep: list[str] | Non
     )
 
 
+def kafka_write_options(bootstrap_servers: str | None, extra: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka writer; the topic comes from each row's ``topic`` column."""
+    if not bootstrap_servers:
+        raise ValueError("publishing to Kafka needs bootstrap_servers")
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "kafka.acks": "all"}
+    opts.update(extra or {})
+    return opts
+
+
 def publish(df: DataFrame, target: str, topic: str = schemas.TOPIC, kind: str = "files",
             bootstrap_servers: str | None = None, keep: list[str] | None = None, replace: bool = False) -> None:
     """Append ``df``'s records to a topic, without a message key.
@@ -32,12 +41,7 @@ def publish(df: DataFrame, target: str, topic: str = schemas.TOPIC, kind: str =
     """
     msgs = as_messages(df, topic, keep).withColumn("timestamp", F.current_timestamp())
     if kind == "kafka":
-        (
-            msgs.select("topic", "key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .save()
-        )
+        msgs.select("topic", "key", "value").write.format("kafka").options(**kafka_write_options(bootstrap_servers)).save()
     elif kind == "files":
         msgs.write.mode("overwrite" if replace else "append").parquet(target)
     else:

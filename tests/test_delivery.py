@@ -108,3 +108,11 @@ def test_kafka_options():
                     "kafka.security.protocol": "SSL"}
     with pytest.raises(ValueError):
         kafka_options(TopicSource(kind="kafka"))
+
+
+def test_kafka_write_options():
+    from tarmac.sinks.topic import kafka_write_options
+
+    assert kafka_write_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}
+    with pytest.raises(ValueError):
+        kafka_write_options(None)
