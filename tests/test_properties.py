@@ -97,3 +97,33 @@ def test_json_fields_match_python(spark, items):
     out = with_json_fields(df, "t", names).orderBy("i").collect()
     for row, text in zip(out, texts):
         assert [row[n] for n in names.values()] == [python_field(text, k) for k in KEYS], text
+
+
+texts = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab &<>;\"'é")), max_size=8))
+people = st.lists(st.tuples(texts, texts, texts, st.one_of(texts, st.sampled_from(["On Time", "Cancelled", "Delayed"]))),
+                  min_size=1, max_size=100)
+
+
+def python_popup(pid, first, last, status):
+    def esc(v):
+        v = "null" if v is None else v
+        return v.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+
+    return f"<b>{esc(first)} {esc(last)}</b><br>Passenger ID: {esc(pid)}<br>Flight Status: {esc(status)}"
+
+
+def python_label(pid, first, last, status):
+    def show(v):
+        return "null" if v is None else v
+
+    return f"Passenger ID: {show(pid)}, Name: {show(first)} {show(last)}, Flight Status: {show(status)}"
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(people)
+def test_popups_and_labels_match_python(spark, rows):
+    from tarmac.functions.display import list_label, marker_popup
+
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, pid string, fn string, ln string, st string")
+    out = df.orderBy("i").select(marker_popup("pid", "fn", "ln", "st"), list_label("pid", "fn", "ln", "st")).collect()
+    assert [tuple(r) for r in out] == [(python_popup(*r), python_label(*r)) for r in rows]
