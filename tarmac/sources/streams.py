@@ -24,7 +24,8 @@ class TopicSource:
     ``max_per_trigger`` bounds a micro-batch (files or Kafka offsets).
     ``min_partitions`` splits Kafka offset ranges into at least that many tasks
     (default: the session's parallelism), so a topic with few partitions is
-    still decoded by every core rather than one task per topic partition.
+    still decoded by every core rather than one task per topic partition. For
+    a file topic it is opt-in and hash-spreads rows over that many tasks.
     """
 
     kind: str = "files"
@@ -78,7 +79,12 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
             source = replace(source, min_partitions=spark.sparkContext.defaultParallelism)
         return spark.readStream.format("kafka").options(**kafka_options(source)).load()
     if source.kind == "files":
-        return _file_stream(spark, source.path, schemas.TOPIC_SCHEMA, source.max_per_trigger)
+        stream = _file_stream(spark, source.path, schemas.TOPIC_SCHEMA, source.max_per_trigger)
+        if source.min_partitions:
+            # Opt-in for topics stored as few large files: a shuffle per micro-batch
+            # spreads decoding over the given number of tasks.
+            stream = stream.repartition(int(source.min_partitions), "partition", "offset")
+        return stream
     raise ValueError(f"unknown topic source kind {source.kind!r}")
 
 

@@ -250,3 +250,10 @@ def test_microbatch_dispatch_sees_every_row_once(spark, small_dir, topic_dir, sc
     assert got.select("b").distinct().count() == N_FILES
     want = spark.read.parquet(table_path(small_dir, "topic_messages")).select("partition", "offset")
     assert same(got.select("partition", "offset"), want)
+
+
+def test_spread_file_topic_gives_the_same_events(spark, small_dir, scratch):
+    dim = streams.static_lookup(spark, small_dir)
+    source = TopicSource(kind="files", path=table_path(small_dir, "topic_messages"), min_partitions=8)
+    spread_out = streams.to_files(enrich_events(read_topic_stream(spark, source), dim), os.path.join(scratch, "s"))
+    assert same(spread_out, streams.run_stream_enrichment(spark, small_dir))
