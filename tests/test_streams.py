@@ -257,3 +257,21 @@ def test_spread_file_topic_gives_the_same_events(spark, small_dir, scratch):
     source = TopicSource(kind="files", path=table_path(small_dir, "topic_messages"), min_partitions=8)
     spread_out = streams.to_files(enrich_events(read_topic_stream(spark, source), dim), os.path.join(scratch, "s"))
     assert same(spread_out, streams.run_stream_enrichment(spark, small_dir))
+
+
+def test_stream_join_is_a_broadcast_and_scan_is_pruned(spark, small_dir, scratch):
+    import contextlib
+    import io
+
+    from tarmac.streaming.runner import append_files, start
+
+    events = enrich_events(topic(spark, table_path(small_dir, "topic_messages")), streams.static_lookup(spark, small_dir))
+    query = start(append_files(events, os.path.join(scratch, "out")), os.path.join(scratch, "ck"))
+    query.awaitTermination(600)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        query.explain()
+    plan = buf.getvalue()
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet [" in line and "value" in line]
+    assert scans and all("timestamp" not in s.split("]")[0] for s in scans)
