@@ -261,3 +261,13 @@ def test_reports_read_a_stored_silver_table(spark, small_dir, scratch):
     stored = reports.run_country_status_counts(spark, folder)
     assert all("silver_flights.parquet" in f for f in stored.inputFiles())
     assert oracle.spark_rows(stored) == oracle.spark_rows(computed)
+
+
+def test_command_line_run_writes_the_result(spark, small_dir, scratch):
+    from tarmac.__main__ import main
+
+    out = os.path.join(scratch, "status")
+    assert main(["run", "status_counts", "--data", small_dir, "--out", out]) == 0
+    got = {r.status: r.n for r in spark.read.parquet(out).collect()}
+    assert got == {r.status: r.n for r in reports.run_status_counts(spark, small_dir).collect()}
+    assert main(["run", "no_such_job", "--data", small_dir]) == 2
