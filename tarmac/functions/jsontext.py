@@ -1,9 +1,9 @@
 """JSON encoding and decoding of flight records, messages and payloads.
 
 Validity is strict JSON: bare NaN or Infinity, single quotes, truncated text and
-plain words are invalid. ``try_parse_json`` applies that grammar; the object
-check uses ``json_object_keys``, which returns null for every non-object. Both
-run in the JVM, so no Python is involved per row.
+plain words are invalid. ``try_parse_json`` applies that grammar, and the parsed
+value is an object when it casts to a struct. Everything runs in the JVM, so no
+Python is involved per row.
 """
 
 from __future__ import annotations
@@ -32,12 +32,10 @@ def is_strict_json(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a strict JSON object (``{}`` included)."""
     t = _c(text)
-    return F.coalesce(
-        F.json_object_keys(t).isNotNull()
-        & t.rlike(r"\}\s*$")
-        & F.try_parse_json(t).isNotNull(),
-        F.lit(False),
-    )
+    # The parsed variant is an object exactly when it casts to a struct; the
+    # parser accepts text after the value, which the closing-brace check rejects.
+    as_object = F.try_variant_get(F.try_parse_json(t), "$", "struct<>")
+    return F.coalesce(t.rlike(r"\}\s*$") & as_object.isNotNull(), F.lit(False))
 
 
 def json_kind(text: Column | str) -> Column:
