@@ -25,8 +25,13 @@ def decode_message(col: Column | str = "value") -> Column:
 
 
 def is_strict_json(text: Column | str) -> Column:
-    """True when the text is strict JSON of any type; false for null text."""
-    return F.coalesce(F.try_parse_json(_c(text)).isNotNull(), F.lit(False))
+    """True when the text is strict JSON of any type; false for null text.
+
+    The parser stops after the first complete value, so the text must also end
+    (white space aside) in a character that can close a JSON value.
+    """
+    t = _c(text)
+    return F.coalesce(t.rlike(r'[\}\]"0-9el]\s*$') & F.try_parse_json(t).isNotNull(), F.lit(False))
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -57,11 +57,12 @@ def test_json_fields(spark):
 
 def test_json_kinds(spark):
     # Made-up bodies, some deliberately invalid.
-    texts = ["", "{}", '{"a":1}', "[1]", "null", "12", '"On Time"', "nope", '{"a":NaN}', '{"a":1', None]
+    texts = ["", "{}", '{"a":1}', "[1]", "null", "12", '"On Time"', "nope", '{"a":NaN}', '{"a":1', None,
+             '{"a":1} x', "[1] junk", " true "]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(jsontext.json_kind("t")).collect()]
     assert got == ["empty", "object", "object", "not_object", "not_object", "not_object", "not_object",
-                   "invalid_json", "invalid_json", "invalid_json", None]
+                   "invalid_json", "invalid_json", "invalid_json", None, "invalid_json", "invalid_json", "not_object"]
 
 
 def test_payload_numbers(spark):
