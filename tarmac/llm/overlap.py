@@ -15,6 +15,7 @@ and splits skewed keys if it is not.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import in_filter, membership_filter
-from tarmac.llm.words import LETTERS, gram_hashes, mix, word_hashes
+from tarmac.llm.words import LETTERS, block_words, gram_hashes, mix, sequence_hash, text_blocks, word_hashes
 from tarmac.session import stored
 
 #: Words that must agree in a row.
@@ -33,45 +34,73 @@ GRAM = 5
 _ANCHOR = "anchor long, position int, gram int, need int, around array<long>"
 
 
-def kept_grams(words: np.ndarray, lengths: list[int], window: int, gram: int, edge: int) -> Iterator[tuple]:
-    """Yield (hashes, positions, n-gram size, words needed, words around) of a text's kept n-grams.
+def kept_grams(words: np.ndarray, stops: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the n-grams that winnowing keeps.
 
-    ``lengths`` are those of the benchmark's short items, for which every
-    n-gram of that length is kept. ``edge`` stands for words beyond the ends.
+    ``stops`` tells for each word where its text ends in ``words``. Of equal
+    hashes in a window the last is kept, so equal windows keep the same one.
     """
-    if len(words) >= window:
-        grams = gram_hashes(words, gram)
-        spans = np.lib.stride_tricks.sliding_window_view(grams, window - gram + 1)
-        kept = np.unique(np.arange(len(spans)) + window - gram - spans[:, ::-1].argmin(axis=1))
-        yield _with_words(words, grams[kept], kept, gram, window, edge)
-    for n in lengths:
-        if len(words) >= n:
-            yield _with_words(words, gram_hashes(words, n), np.arange(len(words) - n + 1), n, n, edge)
-
-
-def _with_words(words, hashes, positions, gram, need, edge) -> tuple:
-    beyond = np.full(need - gram, edge, np.uint64)
-    padded = np.concatenate((beyond, words, beyond))
-    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * need - gram)[positions]
-    return mix(hashes + np.uint64(need)), positions, gram, need, around
+    grams = gram_hashes(words, gram)
+    width = window - gram + 1
+    if len(grams) < width:
+        return grams[:0], np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.arange(window, len(words) + 1) <= stops[: len(grams) - width + 1])
+    best, at = grams[starts], starts.copy()
+    for i in range(1, width):
+        later = grams[starts + i]
+        at = np.where(later <= best, starts + i, at)
+        best = np.minimum(best, later)
+    kept = np.zeros(len(words), bool)
+    kept[at] = True
+    at = np.flatnonzero(kept)
+    return grams[at], at
+
+
+def _anchors(words, bounds, lengths, window, gram, edge, keep) -> list[tuple]:
+    """(text, hash, position, n-gram size, words needed, words around) arrays per n-gram size.
 
-
-def _anchor_arrays(found: list[tuple]) -> tuple[np.ndarray, list[pa.Array]]:
+    ``lengths`` are those of the benchmark's short items, for which every
+    n-gram of that length counts. ``keep`` picks hashes; ``edge`` stands for the
+    words beyond a text's ends.
+    """
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    stops, out = bounds[1:][text], []
+    for size, need in [(gram, window), *((n, n) for n in lengths)]:
+        if need == window:
+            keys, at = kept_grams(words, stops, window, gram)
+        else:
+            at = np.flatnonzero(np.arange(len(words)) + size <= stops)
+            keys = gram_hashes(words, size)[at]
+        keys = mix(keys + np.uint64(need))
+        chosen = keep(keys)
+        keys, at = keys[chosen], at[chosen]
+        if len(at):
+            near = at[:, None] + np.arange(size - need, need)
+            inside = (near >= bounds[text[at]][:, None]) & (near < stops[at][:, None])
+            around = np.where(inside, words[np.clip(near, 0, len(words) - 1)], np.uint64(edge))
+            out.append((text[at], keys, at - bounds[text[at]], size, need, around))
+    return out
+
+
+def _columns(found: list[tuple]) -> tuple[np.ndarray, list[pa.Array]]:
     """The text number of each anchor, and the anchors as columns."""
-    sizes = [len(keys) for _, keys, *_ in found]
-    each = lambda i, kind: np.repeat(np.array([f[i] for f in found], kind), sizes)
-    widths = np.repeat(np.array([f[5].shape[1] for f in found], np.int32), sizes)
-    flat = np.concatenate([f[5].ravel() for f in found] or [np.zeros(0, np.uint64)])
+    sizes = [len(f[0]) for f in found]
     joined = lambda i, kind: np.concatenate([f[i] for f in found] or [np.zeros(0)]).astype(kind)
-    return each(0, np.int64), [
+    each = lambda values, kind: np.repeat(np.array(values, kind), sizes)
+    widths = each([f[5].shape[1] for f in found], np.int32)
+    flat = np.concatenate([f[5].ravel() for f in found] or [np.zeros(0, np.uint64)])
+    return joined(0, np.int64), [
         pa.array(joined(1, np.uint64).view(np.int64)),
         pa.array(joined(2, np.int32)),
-        pa.array(each(3, np.int32)),
-        pa.array(each(4, np.int32)),
+        pa.array(each([f[3] for f in found], np.int32)),
+        pa.array(each([f[4] for f in found], np.int32)),
         pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(widths))).astype(np.int32), flat.view(np.int64)),
     ]
 
 
+_ANCHOR_NAMES = ["anchor", "position", "gram", "need", "around"]
+
+
 def _item_anchors(window: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +108,10 @@ def _item_anchors(window: int, gram: int):
             for row, text in enumerate(batch.column("text").to_pylist()):
                 words = word_hashes(text, LETTERS)
                 short = [len(words)] if 0 < len(words) < window else []
-                found += [(row, *kept) for kept in kept_grams(words, short, window, gram, edge=1)]
-            rows, columns = _anchor_arrays(found)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("item_id").take(pa.array(rows)), *columns],
-                ["item_id", "anchor", "position", "gram", "need", "around"],
-            )
+                for _, *rest in _anchors(words, np.array([0, len(words)]), short, window, gram, 1, lambda k: slice(None)):
+                    found.append((np.full(len(rest[0]), row), *rest))
+            rows, columns = _columns(found)
+            yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(rows)), *columns], ["item_id", *_ANCHOR_NAMES])
 
     return run
 
@@ -93,27 +120,24 @@ def _document_anchors(known, lengths: list[int], window: int, gram: int):
     """One row per document with position -1, and one per n-gram that the benchmark may hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_match = partial(in_filter, known.value)
         for batch in batches:
-            found, counts, texts = [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                words = word_hashes(text, LETTERS)
-                counts.append(len(words))
-                texts.append(mix(gram_hashes(words, len(words)) if len(words) else np.zeros(1, np.uint64)))
-                found.append((row, texts[-1], [-1], 0, 1, np.zeros((1, 0), np.uint64)))
-                for keys, positions, size, need, around in kept_grams(words, lengths, window, gram, edge=0):
-                    may = in_filter(known.value, keys)
-                    if may.any():
-                        found.append((row, keys[may], positions[may], size, need, around[may]))
-            rows, columns = _anchor_arrays(found)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows)),
-                    pa.array(np.concatenate(texts or [np.zeros(0, np.uint64)])[rows].view(np.int64)),
-                    pa.array(np.array(counts, np.int64)[rows]),
-                    *columns,
-                ],
-                ["doc_id", "words_key", "n_words", "anchor", "position", "gram", "need", "around"],
-            )
+            for first, block in text_blocks(batch.column("text").to_pylist()):
+                words, bounds = block_words(block, LETTERS)
+                texts = np.concatenate([sequence_hash(words[a:b]) for a, b in zip(bounds, bounds[1:])])
+                every = np.arange(len(block))
+                found = [(every, texts, np.full(len(block), -1), 0, 1, np.zeros((len(block), 0), np.uint64))]
+                found += _anchors(words, bounds, lengths, window, gram, 0, may_match)
+                rows, columns = _columns(found)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(rows + first)),
+                        pa.array(texts[rows].view(np.int64)),
+                        pa.array(np.diff(bounds)[rows]),
+                        *columns,
+                    ],
+                    ["doc_id", "words_key", "n_words", *_ANCHOR_NAMES],
+                )
 
     return run
 

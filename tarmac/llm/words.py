@@ -6,6 +6,8 @@ dozen bytes for each byte of the one text at hand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _BYTES = np.arange(256)
@@ -45,9 +47,8 @@ def _grow_powers(n: int) -> None:
         _inverses = np.cumprod(steps)
 
 
-def lowered(text: str | None) -> np.ndarray:
-    """The UTF-8 bytes of a text with A-Z in lower case; none for null."""
-    raw = (text or "").encode("utf-8", "surrogatepass")
+def lowered(raw: bytes) -> np.ndarray:
+    """The bytes of a UTF-8 text with A-Z in lower case."""
     return _LOWER[np.frombuffer(raw, np.uint8)]
 
 
@@ -67,10 +68,37 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return mix((sums[stops] - sums[starts]) * _inverses[starts])
 
 
+def text_blocks(texts: list[str | None], size: int = 1 << 18) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a list of texts into (first, UTF-8 texts) blocks of about ``size`` bytes.
+
+    Null counts as empty. A text is never cut, so a longer one is a block.
+    """
+    first, block, held = 0, [], 0
+    for row, text in enumerate(texts):
+        raw = (text or "").encode("utf-8", "surrogatepass")
+        if block and held + len(raw) > size:
+            yield first, block
+            first, block, held = row, [], 0
+        block.append(raw)
+        held += len(raw)
+    if block:
+        yield first, block
+
+
+def block_words(block: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number per word of all texts in order, and where each text's words begin.
+
+    The second array has one more entry than there are texts.
+    """
+    data = lowered(b"\n".join(block))
+    starts, stops = word_spans(data, is_word)
+    bounds = np.searchsorted(starts, np.cumsum([0] + [len(raw) + 1 for raw in block]))
+    return span_hashes(data, starts, stops), bounds
+
+
 def word_hashes(text: str | None, is_word: np.ndarray) -> np.ndarray:
-    """One number per word of the text, in order."""
-    data = lowered(text)
-    return span_hashes(data, *word_spans(data, is_word))
+    """One number per word of one text."""
+    return block_words([(text or "").encode("utf-8", "surrogatepass")], is_word)[0]
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -82,3 +110,9 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * np.uint64(_BASE) + words[i : i + n]
     return mix(total)
+
+
+def sequence_hash(words: np.ndarray) -> np.ndarray:
+    """One number for all words in their order, as an array of one."""
+    _grow_powers(len(words) + 1)
+    return mix((words * _powers[: len(words)]).sum(keepdims=True) + np.uint64(len(words)))
