@@ -1,62 +1,43 @@
-"""Connected components of lines linked through shared keys.
-
-Lines sharing a key value are linked. Instead of emitting every pair within a
-key (quadratic for a hot key), each round sends the smallest label of each key
-group back to its members: a group-by (partially aggregated before the
-shuffle) and a join on the key. Labels only decrease, and the loop stops when
-a round changes nothing; after it every line carries the smallest id of its
-component. Each round's labels are checkpointed to the shared checkpoint
-folder, which cuts the lineage and survives executor loss.
-
-Each link key is encoded once as one exact string: the JSON of its columns,
-or, for a line missing any of them, a value naming only that line. Keys are
-then never null, so lines without a key spread over the tasks like any other
-instead of all hashing to one, and each round needs one inner join per key.
+"""Clusters of lines linked through shared keys.
+
+Lines sharing a key value are linked to the smallest line with that value, so
+a key gives as many links as it has lines, not every pair. The smallest lines
+are found with a partially aggregated group-by and written out before the join
+back, which lets adaptive execution split a key that very many lines share.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import checkpoint_root
+from tarmac.operators.components import linked_components
+from tarmac.session import stored
 
 
-def link_key(cols: list[str], id_col: str):
-    """An exact string key: shared by lines with equal non-null ``cols``, unique otherwise."""
-    present = None
-    for c in cols:
-        term = F.col(c).isNotNull()
-        present = term if present is None else present & term
-    shared = F.to_json(F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)]))
-    alone = F.to_json(F.struct(F.col(id_col).alias("line")))
-    return F.when(present, shared).otherwise(alone)
+def key_links(nodes: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
+    """Links (line, first) from each line to the smallest one equal in all of ``cols``.
+
+    A line with a null in any of ``cols`` has no link.
+    """
+    keyed = nodes.select(F.col(id_col).alias("line"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)]).dropna()
+    keys = [f"k{i}" for i in range(len(cols))]
+    firsts = stored(keyed.groupBy(*keys).agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "key-firsts")
+    return keyed.join(firsts, keys).where("line != first").select("line", "first")
 
 
-def connected_components(nodes: DataFrame, id_col: str, key_sets: list[list[str]], max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, id_col: str, key_sets: list[list[str]]) -> DataFrame:
     """Return (id_col, cluster) where cluster is the smallest id in the component.
 
     ``key_sets`` lists the link keys: each is a list of columns that together
     link two rows when all are non-null and equal. Rows with a null in a key
-    set take no part in that key's links.
+    set take no part in that key's links; rows without links form clusters of
+    their own.
     """
-    checkpoint_root(nodes.sparkSession)  # checkpoint() below needs the shared folder
-    keys = [f"__key{i}" for i in range(len(key_sets))]
-    state = nodes.select(
-        id_col, *[link_key(ks, id_col).alias(k) for ks, k in zip(key_sets, keys)], F.col(id_col).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        cur = state
-        for i, k in enumerate(keys):
-            mins = cur.groupBy(k).agg(F.min("label").alias(f"__m{i}"))
-            cur = cur.join(mins, k, "inner")
-        new_label = F.least("label", *[F.col(f"__m{i}") for i in range(len(keys))])
-        nxt = cur.select(id_col, *keys, new_label.alias("label"), (new_label < F.col("label")).alias("__chg"))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("__chg").limit(1).count()
-        state = nxt.drop("__chg")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge within {max_rounds} rounds")
-    return state.select(id_col, F.col("label").alias("cluster"))
+    links = reduce(DataFrame.unionAll, [key_links(nodes, id_col, cols) for cols in key_sets])
+    found = stored(linked_components(links, "line", "first"), "components")
+    return nodes.select(id_col).join(found, F.col(id_col) == F.col("node"), "left").select(
+        id_col, F.coalesce("component", id_col).alias("cluster")
+    )

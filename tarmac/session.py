@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +39,17 @@ def new_state_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tarmac-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder once and read it back.
+
+    Cuts the lineage, so a lost executor costs no recomputation of what came
+    before, and lets several readers share one computation.
+    """
+    path = new_state_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
