@@ -5,11 +5,10 @@ An exact Jaccard join in three steps, none of which lists the pairs of a group:
 1. *Signatures.* Two sets that reach the threshold differ in few n-grams. Deal
    every set into more parts than that by n-gram hash, and at least one part
    must be equal in both. Each set sends a hash of its fullest parts; sets with
-   a signature in common are linked to the smallest of them and gathered into
-   candidate groups. No qualifying pair is missed, and each document takes part
-   in a fixed share of its size.
-2. *Prefix tree.* The texts of each candidate group are sent to one task once.
-   Their sets, in one global order, form a prefix tree; every set walks it,
+   a signature in common meet in the candidate group of the smallest of them. No
+   qualifying pair is missed, and a document sends signatures in proportion to
+   its size.
+2. *Prefix tree.* Each candidate group's texts go to one task. Their sets, in one global order, form a prefix tree; every set walks it,
    counting the overlap of shared beginnings once and leaving subtrees that
    cannot reach the threshold or hold only documents already in its group.
    Groups larger than ``block`` are split into pairs of blocks.
@@ -197,26 +196,37 @@ def _join_group(size: int, percent: int):
     return run
 
 
-def _candidates(marks: DataFrame, block: int) -> DataFrame:
-    """(doc_id, task) for each document with a candidate partner and each task that compares it."""
-    hub = stored(
+def _passes(filter_bits: np.ndarray, spark: SparkSession):
+    """A column function: whether a 64-bit hash may be in a membership filter."""
+    bits = spark.sparkContext.broadcast(filter_bits)
+
+    @F.pandas_udf("boolean")
+    def passes(keys: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(bits.value, keys.to_numpy()))
+
+    return passes
+
+
+def _comparisons(marks: DataFrame, block: int) -> DataFrame:
+    """(doc_id, task) for each document with a signature partner and each task that compares it.
+
+    Documents with a signature in common meet in the task of the smallest of them.
+    """
+    known = stored(
         marks.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last"),
         "shared-signatures",
+    ).drop("last")
+    shared = _passes(membership_filter(known, "signature"), marks.sparkSession)
+    members = stored(
+        marks.where(shared("signature")).join(known, "signature").select("doc_id", "hub").distinct(), "candidates"
     )
-    known = hub.select("signature", "hub")
-    links = marks.join(known, "signature").where("doc_id != hub").select("doc_id", "hub")
-    members = stored(linked_components(links, "doc_id", "hub"), "candidate-groups")
-    blocks = (
-        members.groupBy("component")
-        .agg(F.count("*").alias("members"))
-        .select("component", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct("component", F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
+        lambda other: F.struct("hub", F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
     )
-    return members.join(blocks, "component").select(F.col("node").alias("doc_id"), F.explode(pairs).alias("task"))
+    return members.join(blocks, "hub").select("doc_id", F.explode(pairs).alias("task"))
 
 
 def near_sets(documents: DataFrame, size: int, percent: int, block: int = BLOCK) -> DataFrame:
@@ -245,15 +255,11 @@ def near_sets(documents: DataFrame, size: int, percent: int, block: int = BLOCK)
         described.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.explode("signatures").alias("signature"))
     )
-    tasks = stored(_candidates(marks, block), "comparisons")
-    known = membership_filter(tasks.select(F.xxhash64("doc_id").alias("key")), "key")
-    bits = documents.sparkSession.sparkContext.broadcast(known)
-
-    @F.pandas_udf("boolean")
-    def may_match(keys: pd.Series) -> pd.Series:
-        return pd.Series(in_filter(bits.value, keys.to_numpy()))
-
-    texts = documents.select("doc_id", "text").where(may_match(F.xxhash64("doc_id")))
+    tasks = stored(_comparisons(marks, block), "comparisons")
+    compared = _passes(
+        membership_filter(tasks.select(F.xxhash64("doc_id").alias("key")), "key"), documents.sparkSession
+    )
+    texts = documents.select("doc_id", "text").where(compared(F.xxhash64("doc_id")))
     found = stored(
         texts.join(tasks, "doc_id")
         .groupBy("task")
