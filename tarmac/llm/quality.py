@@ -6,11 +6,9 @@ each filter's strongest answer counts, and together they give one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.convolution import TextConvolution, labelled_sample
@@ -46,25 +44,16 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     return net
 
 
-def score_quality(documents: DataFrame, net: TextConvolution) -> DataFrame:
-    """Return doc_id and score, the probability that a text is good, for every row.
-
-    Takes ``documents`` (doc_id, text), ignoring other columns. A null text is
-    scored as an empty one.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(net)
+def quality(text: str, net: TextConvolution) -> Column:
+    """The probability that a text column's text is good; a null text is scored as an empty one."""
+    shared = SparkSession.active().sparkContext.broadcast(net)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            logits = [
-                shared.value.logits([_bytes(raw) for raw in block])
-                for _, block in text_blocks(batch.column("text").to_pylist())
-            ]
-            scores = 1 / (1 + np.exp(-np.concatenate([np.zeros(0), *logits])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        logits = [shared.value.logits([_bytes(raw) for raw in block]) for _, block in text_blocks(texts.tolist())]
+        return pd.Series(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *logits]))))
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    return score(text)
 
 
 def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,6 +61,6 @@ def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     net = train_quality(documents, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
-    return score_quality(documents, net).select(
+    return documents.select("doc_id", quality("text", net).alias("score")).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
