@@ -13,6 +13,7 @@ part of the corpus, and Spark averages the copies by the words they have seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,7 @@ class WindowNetwork:
             for name, shape in SHAPES.items()
         }
         self.weights["word"] = rng.normal(0, 0.3, SHAPES["word"]).astype(np.float32)
+        self.moved = {name: np.full(shape, 1e-4, np.float32) for name, shape in SHAPES.items()}
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """The vocabulary number of each word."""
@@ -92,7 +94,7 @@ class WindowNetwork:
         return first[rows, a] + second[rows, b], seen, hidden, inner, first, second, a, b
 
     def learn(self, numbers: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One step up the gradient of the mean log-probability."""
+        """One step up the gradient of the log-probability; weights that moved much move less."""
         w, n, rows = self.weights, len(numbers), np.arange(len(numbers))
         _, seen, hidden, inner, first, second, a, b = self.predict(numbers, around)
         off_first, off_second = -np.exp(first), -np.exp(second)
@@ -101,7 +103,6 @@ class WindowNetwork:
         back_inner = off_second @ w["second"].T * (1 - inner**2)
         back = (off_first @ w["first"].T + back_inner @ w["between"].T) * (1 - hidden**2)
         back_seen = (back @ w["context"].T).reshape(-1, WIDTH)
-        step = np.float32(rate / n)
         chosen = np.zeros((n, DIGIT), np.float32)
         chosen[rows, a] = 1
         for name, change in (
@@ -109,11 +110,15 @@ class WindowNetwork:
             ("first_bias", off_first.sum(0)), ("between", hidden.T @ back_inner), ("given", chosen.T @ back_inner),
             ("context", seen.T @ back), ("context_bias", back.sum(0)),
         ):
-            w[name] += step * change
+            change /= n
+            self.moved[name] += change**2
+            w[name] += rate * change / np.sqrt(self.moved[name])
         order = np.argsort(around.ravel(), kind="stable")
         words = around.ravel()[order]
         begins = np.flatnonzero(np.diff(words, prepend=-1))
-        w["word"][words[begins]] += step * np.add.reduceat(back_seen[order], begins)
+        change, words = np.add.reduceat(back_seen[order], begins) / n, words[begins]
+        self.moved["word"][words] += change**2
+        w["word"][words] += rate * change / np.sqrt(self.moved["word"][words])
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -121,14 +126,13 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def train_network(documents: DataFrame, batch: int = 512, rate: float = 1.0) -> WindowNetwork:
+def train_network(documents: DataFrame, batch: int = 1024, rate: float = 0.1) -> WindowNetwork:
     """Count words and fit the network, both over all texts of ``documents`` (text)."""
     net = WindowNetwork(_frequent_words(documents))
     shared = documents.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = shared.value, 0
-        own.weights = {name: w.copy() for name, w in own.weights.items()}
+        own, seen = deepcopy(shared.value), 0  # a worker's tasks share the broadcast one
         for rows in batches:
             for _, block in text_blocks(rows.column("text").to_pylist()):
                 numbers, around = own.windows(*block_words(block, UNSPACED))
