@@ -8,6 +8,8 @@ Python is involved per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +26,34 @@ def decode_message(col: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(c), c.cast("string"))
 
 
-def is_strict_json(text: Column | str) -> Column:
-    """True when the text is strict JSON of any type; false for null text.
+# Ends the array that a text is parsed in. A text that closes the array itself
+# would have to hold this value to be taken for a single one.
+_SEAL = uuid.uuid4().hex
+
+
+def _wrapped(text: Column) -> Column:
+    """Parse ``[[text], seal]``: the parser stops after the first value, so it must be a closed one."""
+    return F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{_SEAL}"]')))
 
-    The parser stops after the first complete value, so the text must also end
-    (white space aside) in a character that can close a JSON value.
-    """
-    t = _c(text)
-    return F.coalesce(t.rlike(r'[\}\]"0-9el]\s*$') & F.try_parse_json(t).isNotNull(), F.lit(False))
+
+def _is_single(parsed: Column) -> Column:
+    def item(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get(parsed, path, kind)
+
+    return (item("$[1]", "string") == _SEAL) & item("$[0][0]").isNotNull() & item("$[0][1]").isNull()
+
+
+def is_strict_json(text: Column | str) -> Column:
+    """True when the text is one strict JSON value of any type; false for null text."""
+    return F.coalesce(_is_single(_wrapped(_c(text))), F.lit(False))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a strict JSON object (``{}`` included)."""
-    t = _c(text)
-    # The parsed variant is an object exactly when it casts to a struct; the
-    # parser accepts text after the value, which the closing-brace check rejects.
-    as_object = F.try_variant_get(F.try_parse_json(t), "$", "struct<>")
-    return F.coalesce(t.rlike(r"\}\s*$") & as_object.isNotNull(), F.lit(False))
+    """True when the text is one strict JSON object (``{}`` included)."""
+    parsed = _wrapped(_c(text))
+    # The parsed variant is an object exactly when it casts to a struct.
+    as_object = F.try_variant_get(parsed, "$[0][0]", "struct<>")
+    return F.coalesce(_is_single(parsed) & as_object.isNotNull(), F.lit(False))
 
 
 def json_kind(text: Column | str) -> Column:

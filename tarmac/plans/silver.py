@@ -19,10 +19,10 @@ from tarmac.functions.dates import parse_departure_date
 from tarmac.operators.cleaning import dedup_rows, drop_null_rows, project_columns, records, with_parsed_date
 from tarmac.operators.enrich import bounded_broadcast, geo_join_anti, geo_join_inner
 from tarmac.plans.bronze import BRONZE_CTE, bronze
-from tarmac.session import new_state_dir, path_exists
+from tarmac.session import new_state_dir
 from tarmac.sinks.files import read_csv_layer, write_csv_layer
 from tarmac.sources.lookup import conform_lookup
-from tarmac.sources.tables import load, table_path
+from tarmac.sources.tables import load
 
 
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,24 +121,10 @@ def silver_schema() -> T.StructType:
     return T.StructType([T.StructField(c, typed.get(c, T.StringType()), True) for c in schemas.SILVER_COLUMNS])
 
 
-def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver for reports: the stored ``silver_flights`` table of the folder if it has one.
-
-    Reports then read the materialised layer instead of repeating the dedup
-    shuffle over all of bronze; without one, silver is computed from bronze.
-    Write it with ``write_parquet_layer(run_silver_flights(...), table_path(data_dir,
-    "silver_flights"))`` or ``python -m tarmac run silver_flights --out ...``.
-    """
-    path = table_path(data_dir, "silver_flights")
-    if path_exists(spark, path):
-        return spark.read.schema(silver_schema()).parquet(path)
-    return run_silver_flights(spark, data_dir)
-
-
 def run_silver_csv_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver delivered as a headed CSV layer in one part, read back with its schema."""
+    """Silver delivered as a headed CSV layer, read back with its schema."""
     path = new_state_dir(spark, "silver-csv") + "/silver"
-    write_silver(run_silver_flights(spark, data_dir), path, single_file=True)
+    write_silver(run_silver_flights(spark, data_dir), path)
     return read_csv_layer(spark, path, silver_schema())
 
 

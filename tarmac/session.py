@@ -8,6 +8,7 @@ configured folder (tests, notebooks) set one on the session first.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -56,6 +57,11 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def escape_glob(text: str) -> str:
+    """A path or name that Spark reads literally, whatever pattern characters it holds."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", text)
+
+
 def list_files(spark: SparkSession, directory: str) -> list[tuple[str, str]]:
     """(base name, full path) of the plain files directly inside a folder.
 
@@ -113,9 +119,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    # A rename that overwrites leaves either the old file or the new one, never neither.
+    overwrite = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    options[0] = overwrite
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(hpath), options)
 
 
 def first_line(spark: SparkSession, path: str) -> str:

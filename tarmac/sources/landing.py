@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators.cleaning import union_by_name
-from tarmac.session import first_lines, list_files
+from tarmac.session import escape_glob, first_lines, list_files
 
 
 # Text is kept as written: no trimming, doubled quotes as the escape, an
@@ -129,7 +129,7 @@ def scan_landing_folder(
             spark.read.schema(schemas.all_string_schema([f"_c{i}" for i in range(len(header))]))
             .options(**LANDING_READ_OPTIONS)
             .option("multiLine", multiline)
-            .csv(paths)
+            .csv([escape_glob(p) for p in paths])
         )
         cols = [F.col(f"_c{i}").alias(header_map.get(h, h)) for i, h in enumerate(header)]
         parts.append(raw.select(base_name("_metadata.file_name").alias("source_file"), *cols))

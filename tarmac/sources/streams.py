@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarmac import schemas
+from tarmac.session import escape_glob, hadoop_fs
 
 
 @dataclass
@@ -39,12 +40,13 @@ class TopicSource:
 
 
 def _file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
+    """Stream a folder of Parquet files, or one file; a path that doesn't exist is an error."""
     reader = spark.readStream.schema(schema)
-    base, name = path.rstrip("/").rsplit("/", 1)
-    if name.endswith(".parquet") and "*" not in name:
-        # A single file: stream its folder, filtered to its name.
-        reader = reader.option("pathGlobFilter", name)
-        path = base
+    fs, hpath = hadoop_fs(spark, path)
+    if "*" not in path and fs.getFileStatus(hpath).isFile():
+        # File streams read folders: take the file's own, filtered to its name.
+        reader = reader.option("pathGlobFilter", escape_glob(hpath.getName()))
+        path = hpath.getParent().toString()
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(path)

@@ -16,7 +16,6 @@ from tarmac.functions.display import default_status
 from tarmac.functions.jsontext import decode_message, is_json_object
 
 WINDOW = "5 minutes"
-LATENESS = "3 hours"
 
 
 def utc_day(ts: str):
@@ -58,10 +57,19 @@ def daily_distinct_passengers(events_with_ts: DataFrame, rsd: float = 0.01) -> D
     )
 
 
-def windowed_status_counts(events_with_ts: DataFrame, window: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
-    """Messages per event-time window and exact Flight_Status, late data kept up to ``lateness``."""
+def _with_lateness(messages: DataFrame, lateness: str | None) -> DataFrame:
+    return messages if lateness is None else messages.withWatermark("timestamp", lateness)
+
+
+def windowed_status_counts(events_with_ts: DataFrame, window: str = WINDOW, lateness: str | None = None) -> DataFrame:
+    """Messages per event-time window and exact Flight_Status.
+
+    Every message counts, however late its batch; the state is one row per
+    window and status. A service that runs for years can give a ``lateness``
+    after which windows are closed and later messages dropped.
+    """
     return (
-        events_with_ts.withWatermark("timestamp", lateness)
+        _with_lateness(events_with_ts, lateness)
         .groupBy(F.window("timestamp", window), "Flight_Status")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(
@@ -73,10 +81,10 @@ def windowed_status_counts(events_with_ts: DataFrame, window: str = WINDOW, late
     )
 
 
-def windowed_malformed(messages: DataFrame, window: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
-    """Messages and unusable messages per event-time window."""
+def windowed_malformed(messages: DataFrame, window: str = WINDOW, lateness: str | None = None) -> DataFrame:
+    """Messages and unusable messages per event-time window; ``lateness`` as for the status counts."""
     return (
-        messages.withWatermark("timestamp", lateness)
+        _with_lateness(messages, lateness)
         .groupBy(F.window("timestamp", window))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(~usable("value")).alias("unusable"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -17,15 +17,14 @@ def quarantine_reason(value: str = "value", required: list[str] | None = None):
     required = required or REQUIRED_KEYS
     v = F.col(value)
     text = decode_message(value)
-    keys = F.json_object_keys(text)
-    has_all = F.forall(F.array(*[F.lit(k) for k in required]), lambda k: F.array_contains(keys, k))
+    missing = F.array_except(F.array(*[F.lit(k) for k in required]), F.json_object_keys(text))
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.length(v) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(v), F.lit("not_utf8"))
         .when(~is_strict_json(text), F.lit("invalid_json"))
         .when(~is_json_object(text), F.lit("not_object"))
-        .when(~has_all, F.lit("missing_fields"))
+        .when(F.size(missing) > 0, F.lit("missing_fields"))
     )
 
 

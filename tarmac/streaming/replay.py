@@ -39,7 +39,7 @@ def ticked(df: DataFrame, order_col: str, rows_per_tick: int) -> DataFrame:
 
 def paced_replay(spark: SparkSession, df: DataFrame, order_col: str, state: str, target: str,
                  rows_per_tick: int = 1, interval: str = "1 second", keep: list[str] | None = None,
-                 timeout: float = 3600.0) -> int:
+                 timeout: float | None = None) -> int:
     """Publish ``df`` to the file topic ``target``, one tick per trigger interval.
 
     Each tick lands in its own folder under ``target`` (read them back with
@@ -76,7 +76,7 @@ def paced_replay(spark: SparkSession, df: DataFrame, order_col: str, state: str,
         .load()
     )
     query = start(clock.writeStream.foreachBatch(handle), f"{state}/clock-checkpoint", once=False, interval=interval)
-    deadline = time.monotonic() + timeout
+    deadline = None if timeout is None else time.monotonic() + timeout
     try:
         while True:
             done = read_text(spark, f"{state}/published")
@@ -84,7 +84,7 @@ def paced_replay(spark: SparkSession, df: DataFrame, order_col: str, state: str,
                 break
             if query.exception() is not None:
                 raise RuntimeError(f"replay failed: {query.exception()}")
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError("replay did not finish in time")
             time.sleep(0.2)
     finally:

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Longest wait for a run-to-completion query (seconds).
-DEFAULT_TIMEOUT = 1800
-
 
 def start(writer: DataStreamWriter, checkpoint: str, once: bool = True,
           interval: str | None = None) -> StreamingQuery:
@@ -25,10 +22,10 @@ def start(writer: DataStreamWriter, checkpoint: str, once: bool = True,
     return w.start()
 
 
-def await_done(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT) -> StreamingQuery:
-    """Wait for a query to finish; raise its error, or time out."""
+def await_done(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
+    """Wait for a query to finish, however long it takes unless ``timeout`` seconds are given; raise its error."""
     finished = query.awaitTermination(timeout)
-    if not finished:
+    if timeout is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish within {timeout}s")
     err = query.exception()
@@ -37,7 +34,7 @@ def await_done(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT) -> Strea
     return query
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout: float = DEFAULT_TIMEOUT) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout: float | None = None) -> StreamingQuery:
     """Process all available input through ``writer`` and return the stopped query."""
     return await_done(start(writer, checkpoint, once=True), timeout)
 
@@ -48,7 +45,7 @@ def append_files(stream: DataFrame, path: str) -> DataStreamWriter:
 
 
 def microbatch_dispatch(stream: DataFrame, handler, checkpoint: str, once: bool = True,
-                        interval: str | None = None, timeout: float = DEFAULT_TIMEOUT) -> StreamingQuery:
+                        interval: str | None = None, timeout: float | None = None) -> StreamingQuery:
     """Call ``handler(batch_df, batch_id)`` on every micro-batch of ``stream``.
 
     With ``once`` it processes what is available and waits for the end;

@@ -244,7 +244,7 @@ def test_schema_report_lists_bronze_columns(spark, small_dir):
     assert all(r.nullable for r in report)
 
 
-def test_reports_read_a_stored_silver_table(spark, small_dir, scratch):
+def test_reports_ignore_an_outdated_silver_table(spark, small_dir, scratch):
     import shutil
 
     import oracle
@@ -253,14 +253,21 @@ def test_reports_read_a_stored_silver_table(spark, small_dir, scratch):
 
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
-    for name in ["flight_records", "country_codes", "topic_messages", "ingest_requests"]:
+    for name in ["flight_records", "country_codes"]:
         shutil.copy(table_path(small_dir, name), table_path(folder, name))
-    computed = reports.run_country_status_counts(spark, folder)
-    assert not any("silver_flights.parquet" in f for f in computed.inputFiles())
-    write_parquet_layer(silver.run_silver_flights(spark, folder), table_path(folder, "silver_flights"))
-    stored = reports.run_country_status_counts(spark, folder)
-    assert all("silver_flights.parquet" in f for f in stored.inputFiles())
-    assert oracle.spark_rows(stored) == oracle.spark_rows(computed)
+    write_parquet_layer(silver.run_silver_flights(spark, folder).limit(10), table_path(folder, "silver_flights"))
+    got = oracle.spark_rows(reports.run_country_status_counts(spark, folder))
+    assert got == oracle.spark_rows(reports.run_country_status_counts(spark, small_dir))
+
+
+def test_a_long_chain_of_lines_is_one_cluster(spark):
+    from tarmac.operators.clusters import connected_components
+
+    # Line i shares one key with the line before it and another with the line after it.
+    lines = [(i, f"a{i // 2}", f"b{(i + 1) // 2}") for i in range(1000)] + [(5000, None, None)]
+    nodes = spark.createDataFrame(lines, "seq long, a string, b string")
+    got = {r.seq: r.cluster for r in connected_components(nodes, "seq", [["a"], ["b"]]).collect()}
+    assert got == {i: 0 for i in range(1000)} | {5000: 5000}
 
 
 def test_command_line_run_writes_the_result(spark, small_dir, scratch):
