@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import regex
@@ -22,8 +23,8 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct words whose counts a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words whose counts a Python worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED = 600_000
 
 
 class PieceCounts:
@@ -54,6 +55,12 @@ class PieceCounts:
         return [special + sum(self.counts[w] * n for w, n in words.items()) for special, words in found]
 
 
+@cache
+def shared_counts(definition: str) -> PieceCounts:
+    """The counter that all tasks of a Python worker use, with the words it has seen."""
+    return PieceCounts(definition)
+
+
 def count_tokens(documents: DataFrame, vocabulary: str, block: int = 500) -> DataFrame:
     """Count the tokens of every text.
 
@@ -67,7 +74,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, block: int = 500) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        pieces = PieceCounts(definition.value)
+        pieces = shared_counts(definition.value)
         for batch in batches:
             for first in range(0, batch.num_rows, block):
                 part = batch.slice(first, block)

@@ -16,15 +16,15 @@ import os
 import struct
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Distinct words whose pieces a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct words whose pieces a Python worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -55,25 +55,56 @@ class WordPieces:
         self.known: dict[str, bytes] = {}
         self._forget()
         self.fits = cache(self._fits)
+        self.left_edge = cache(partial(self._edge, side=0))
+        self.right_edge = cache(partial(self._edge, side=1))
 
     def _forget(self) -> None:
         self.known = {name: struct.pack("<I", i) for name, i in self.special.items()}
 
-    def merge(self, pieces: list[str]) -> list[str]:
-        """Merge neighbours, best rank first and leftmost among equals, until none can be."""
-        while len(pieces) > 1:
+    def merge(self, pieces: list[str], least: int = 1) -> list[str]:
+        """Merge neighbours, best rank first and leftmost among equals, until none can be or ``least`` are left."""
+        while len(pieces) > least:
             rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(pieces, pieces[1:])))
             if rank == len(self.ranks):
                 break
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
         return pieces
 
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
+        """The parts that stand at one edge of a piece while it is merged, from the whole down to a letter.
+
+        Each comes with the rank of the merge that takes it in. None for a
+        piece that merging its letters doesn't give.
+        """
+        parts, rank = [], float("inf")
+        while True:
+            parts.append((piece, rank))
+            body = piece.removesuffix(self.end) or piece
+            letters = list(body)
+            letters[-1] += piece[len(body) :]
+            if len(letters) == 1:
+                return parts
+            halves = tuple(self.merge(letters, least=2))
+            if halves not in self.ranks:
+                return None
+            piece, rank = halves[side], self.ranks[halves]
+
     def _fits(self, before: str, piece: str) -> bool:
-        """Whether merging leaves the two pieces as they are, side by side."""
-        body = piece.removesuffix(self.end) if self.end and piece.endswith(self.end) and len(piece) > len(self.end) else piece
-        letters = list(body)
-        letters[-1] += piece[len(body) :]
-        return self.merge([*before, *letters]) == ([before, piece] if before else [piece])
+        """Whether merging leaves the two pieces as they are, side by side.
+
+        It doesn't if some merge across their border comes before the merges
+        that take its two parts in. Of equal merges the left one comes first.
+        """
+        own = self.left_edge(piece)
+        if own is None or not before:
+            return own is not None
+        last = len(self.ranks)
+        for a, taken_a in self.right_edge(before):
+            for b, taken_b in own:
+                rank = self.ranks.get((a, b), last)
+                if rank < last and rank < taken_a and rank <= taken_b:
+                    return False
+        return True
 
     def _last(self, word: str, stop: int, lasts: list[str], end: str) -> str:
         """The last piece of ``word[:stop]``, given those of all shorter beginnings."""
@@ -124,6 +155,12 @@ class WordPieces:
         return " ".join([self.names[i] for i in memoryview(ids).cast("I")])
 
 
+@cache
+def shared_pieces(definition: str) -> WordPieces:
+    """The encoder that all tasks of a Python worker use, with the words it has learned."""
+    return WordPieces(json.loads(definition))
+
+
 def encode_words(documents: DataFrame, vocabulary: str, block: int = 500) -> DataFrame:
     """Encode every text into word pieces and decode the ids again.
 
@@ -133,10 +170,10 @@ def encode_words(documents: DataFrame, vocabulary: str, block: int = 500) -> Dat
     between them). A null text counts as empty and has no ids.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(json.load(file))
+        definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = WordPieces(definition.value)
+        pieces = shared_pieces(definition.value)
         for batch in batches:
             for first in range(0, batch.num_rows, block):
                 part = batch.slice(first, block)
