@@ -28,7 +28,7 @@ FREQUENT = 3072
 EDGE = DIGIT * DIGIT
 AROUND = (-2, -1, 1, 2)
 WIDTH = 12
-HIDDEN = 32
+HIDDEN = 24
 
 SHAPES = {
     "word": (EDGE + 1, WIDTH), "context": (len(AROUND) * WIDTH, HIDDEN), "context_bias": (HIDDEN,),
@@ -126,7 +126,7 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def train_network(documents: DataFrame, batch: int = 1024, rate: float = 0.1) -> WindowNetwork:
+def train_network(documents: DataFrame, batch: int = 2048, rate: float = 0.1) -> WindowNetwork:
     """Count words and fit the network, both over all texts of ``documents`` (text)."""
     net = WindowNetwork(_frequent_words(documents))
     shared = documents.sparkSession.sparkContext.broadcast(net)
