@@ -147,3 +147,14 @@ def test_quoted_line_breaks_with_multiline(spark, scratch):
     rows = {r.passenger_id: r for r in landing.scan_landing_folder(spark, scratch, multiline=True).collect()}
     assert rows["M1"].pilot_name == "Ann\nLee" and rows["M2"].pilot_name == 'Say "hi"'
     assert len(rows) == 2
+
+
+def test_file_names_with_pattern_characters(spark, scratch):
+    from tarmac.sources.landing import scan_landing_folder
+
+    for name in ["Airline [2022].csv", "Airline {a,b}.csv", "Airline 2.csv"]:
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write("Passenger ID,Age\nABCDEF,30\n")
+    rows = scan_landing_folder(spark, scratch).select("source_file", "passenger_id").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("Airline 2.csv", "ABCDEF"), ("Airline [2022].csv", "ABCDEF"), ("Airline {a,b}.csv", "ABCDEF")]
