@@ -8,9 +8,10 @@ An exact Jaccard join in three steps, none of which lists the pairs of a group:
    a signature in common meet in the candidate group of the smallest of them. No
    qualifying pair is missed, and a document sends signatures in proportion to
    its size.
-2. *Prefix tree.* Each candidate group's texts go to one task. Their sets, in one global order, form a prefix tree; every set walks it,
-   counting the overlap of shared beginnings once and leaving subtrees that
-   cannot reach the threshold or hold only documents already in its group.
+2. *Prefix tree.* Each candidate group's texts go to one task. Their sets, in
+   one global order, form a prefix tree; every set walks it, counting the
+   overlap of shared beginnings once and leaving subtrees that cannot reach the
+   threshold or hold only documents already in its group.
    Groups larger than ``block`` are split into pairs of blocks.
 3. *Components.* Links found in different tasks are joined into components.
 
@@ -53,18 +54,19 @@ def _size_class(n: int) -> tuple[int, int]:
     """The range of set sizes [low, high) that are compared with a set of n."""
     low, high = 1, 2
     while high <= n:
-        low, high = high, max(high + 1, high * 8 // 5)
+        low, high = high, high * 2
     return low, high
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of parts of the set, one of which every similar enough set has too.
 
-    Sets of a size class have at most ``differing`` n-grams that are not in
-    both. Of more parts than that, the fullest ``differing + 1`` are sent: if
-    the fullest part that is equal in both sets were left out, so would be all
-    other equal parts, which are more than are left out. A set that could match
-    one of the next class sends signatures for that class too.
+    All sets of a size class are dealt into the same number of parts, more than
+    the n-grams in which any two similar ones differ. A set sends its fullest
+    parts, one more than the n-grams in which it can differ from a partner of
+    any size: if it left out the fullest part that is equal in both, it would
+    leave out all equal parts, which are more than it leaves out. A set that
+    could match one of the next class sends signatures for that class too.
     """
     n = len(grams)
     if not n:
@@ -73,8 +75,8 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     tops = [high] + [_size_class(high)[1]] * (100 * n >= percent * high)
     out = []
     for top in tops:
-        differing = (100 - percent) * 2 * (top - 1) // (100 + percent)
-        parts = (differing + 1) * 5 // 4
+        parts = ((100 - percent) * 2 * (top - 1) // (100 + percent) + 1) * 5 // 4
+        differing = (100 - percent) * (n + min(top - 1, 100 * n // percent)) // (100 + percent)
         spread = mix(grams ^ np.uint64(top))
         part = (spread % np.uint64(parts)).astype(np.int64)
         sizes = np.bincount(part, minlength=parts)
@@ -88,13 +90,17 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _describe(size: int, percent: int):
+    """Size, digest and signatures of each text's set; a task sends those of equal sets once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
             n, digest, marks = [], [], []
             for grams in shingle_sets(batch.column("text").to_pylist(), size):
                 n.append(len(grams))
                 digest.append(np.concatenate((grams.sum(keepdims=True), (grams * grams).sum(keepdims=True))).tobytes())
-                marks.append(signatures(grams, percent).view(np.int64))
+                marks.append(signatures(grams if digest[-1] not in sent else grams[:0], percent).view(np.int64))
+                sent.add(digest[-1])
             offsets = np.concatenate(([0], np.cumsum([len(m) for m in marks]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -208,25 +214,23 @@ def _passes(filter_bits: np.ndarray, spark: SparkSession):
 
 
 def _comparisons(marks: DataFrame, block: int) -> DataFrame:
-    """(doc_id, task) for each document with a signature partner and each task that compares it.
+    """(set, task) for each set with a signature partner and each task that compares it.
 
-    Documents with a signature in common meet in the task of the smallest of them.
+    Takes (set, signature). Sets with a signature in common meet in the task of the smallest of them.
     """
     known = stored(
-        marks.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last"),
+        marks.groupBy("signature").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last"),
         "shared-signatures",
     ).drop("last")
     shared = _passes(membership_filter(known, "signature"), marks.sparkSession)
-    members = stored(
-        marks.where(shared("signature")).join(known, "signature").select("doc_id", "hub").distinct(), "candidates"
-    )
+    members = stored(marks.where(shared("signature")).join(known, "signature").select("set", "hub").distinct(), "candidates")
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct("hub", F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
     )
-    return members.join(blocks, "hub").select("doc_id", F.explode(pairs).alias("task"))
+    return members.join(blocks, "hub").select("set", F.explode(pairs).alias("task"))
 
 
 def near_sets(documents: DataFrame, size: int, percent: int, block: int = BLOCK) -> DataFrame:
@@ -251,11 +255,9 @@ def near_sets(documents: DataFrame, size: int, percent: int, block: int = BLOCK)
     firsts = stored(
         sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first")), "distinct-sets"
     )
-    marks = (
-        described.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", F.explode("signatures").alias("signature"))
-    )
-    tasks = stored(_comparisons(marks, block), "comparisons")
+    key = F.xxhash64("digest").alias("set")
+    tasks = _comparisons(described.select(key, F.explode("signatures").alias("signature")), block)
+    tasks = stored(tasks.join(firsts.select(key, F.col("first").alias("doc_id")), "set").select("doc_id", "task"), "comparisons")
     compared = _passes(
         membership_filter(tasks.select(F.xxhash64("doc_id").alias("key")), "key"), documents.sparkSession
     )
