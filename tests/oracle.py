@@ -8,7 +8,9 @@ import os
 
 import duckdb
 
-TABLES = ["flight_records", "country_codes", "topic_messages", "ingest_requests"]
+TABLES = [
+    "flight_records", "country_codes", "country_codes_next", "topic_messages", "ingest_requests", "delivery_attempts", "feed_reads",
+]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from tarmac.plans import bronze, compare, feed, reports, silver, streams, topic
+from tarmac.plans import bronze, compare, feed, lineage, reports, silver, streams, topic, traffic
 
 CASES = [
     (bronze.run_filtered_file_scan, bronze.FILTERED_FILE_SCAN_SQL),
@@ -61,6 +61,10 @@ CASES = [
     (streams.run_message_quarantine, streams.MESSAGE_QUARANTINE_SQL),
     (streams.run_stream_to_silver, streams.STREAM_TO_SILVER_SQL),
     (compare.run_batch_stream_compare, compare.BATCH_STREAM_COMPARE_SQL),
+    (lineage.run_silver_lineage, lineage.SILVER_LINEAGE_SQL),
+    (lineage.run_country_lookup_changes, lineage.COUNTRY_LOOKUP_CHANGES_SQL),
+    (traffic.run_stream_delivery_log, traffic.STREAM_DELIVERY_LOG_SQL),
+    (traffic.run_feed_reader_positions, traffic.FEED_READER_POSITIONS_SQL),
 ]
 
 
@@ -85,3 +89,8 @@ def test_matches_reference_sql(spark, folder, con, run, sql):
 def test_flagship_at_mid_scale(spark, mid_dir):
     con = oracle.duckdb_over(mid_dir)
     assert oracle.diff(silver.run_silver_flights(spark, mid_dir), con, silver.SILVER_FLIGHTS_SQL) is None
+
+
+def test_reader_positions_across_blocks(spark, folder, con):
+    positions = traffic.reader_positions(spark.read.parquet(os.path.join(folder, "feed_reads.parquet")), block=37)
+    assert oracle.diff(positions, con, traffic.FEED_READER_POSITIONS_SQL) is None
