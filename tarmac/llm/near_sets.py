@@ -224,7 +224,8 @@ def _comparisons(marks: DataFrame, block: int) -> DataFrame:
     ).drop("last")
     shared = _passes(membership_filter(known, "signature"), marks.sparkSession)
     members = stored(marks.where(shared("signature")).join(known, "signature").select("set", "hub").distinct(), "candidates")
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    # Written out, so that the join below can split a group with very many members.
+    blocks = stored(members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "group-sizes")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
