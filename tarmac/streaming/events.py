@@ -13,7 +13,7 @@ from tarmac import schemas
 from tarmac.functions.jsontext import decode_message, message_envelope, payload_json, with_json_fields
 from tarmac.operators.enrich import geo_join_left
 from tarmac.plans.feed import map_markers
-from tarmac.sinks.http import deliver
+from tarmac.sinks.http import deliver, deliver_logged
 
 
 def event_fields(messages: DataFrame, keep: list[str] | None = None, valid: str | None = None) -> DataFrame:
@@ -55,11 +55,15 @@ def with_delivery_columns(enriched: DataFrame, topic: str = schemas.TOPIC) -> Da
     return with_idempotency_key(enriched.select("*", payload_json().alias("payload")), topic)
 
 
-def http_delivery(transport_factory, body_col: str = "payload", retries: int = 3, backoff: float = 0.5):
-    """A ``foreachBatch`` handler posting each row from the executors."""
+def http_delivery(transport_factory, body_col: str = "payload", retries: int = 3, backoff: float = 0.5,
+                  log: str | None = None):
+    """A ``foreachBatch`` handler posting each row from the executors; ``log`` names a table for its requests."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deliver(batch, transport_factory, body_col=body_col, key_col="idempotency_key",
-                retries=retries, backoff=backoff)
+        if log:
+            deliver_logged(batch, transport_factory, log, batch_id, body_col=body_col, retries=retries, backoff=backoff)
+        else:
+            deliver(batch, transport_factory, body_col=body_col, key_col="idempotency_key",
+                    retries=retries, backoff=backoff)
 
     return handle

@@ -9,7 +9,8 @@ import pytest
 from recording import RecordingTransport
 from tarmac import schemas
 from tarmac.plans import streams
-from tarmac.sinks.http import deliver
+from tarmac.plans.traffic import delivery_log
+from tarmac.sinks.http import deliver, deliver_logged
 from tarmac.sources.streams import TopicSource, read_topic_stream
 from tarmac.sources.tables import table_path
 from tarmac.streaming.events import (enrich_events, http_delivery, passthrough_envelopes, with_delivery_columns,
@@ -48,6 +49,19 @@ def test_delivery_fails_after_bounded_retries(spark, scratch):
     assert recorded(scratch) == []
 
 
+def test_every_request_is_logged(spark, scratch):
+    sent, log = os.path.join(scratch, "sent"), os.path.join(scratch, "log")
+    os.makedirs(sent)
+    rows = [(0, i, f"air_travel-0-{i}", f'{{"n": {i}}}') for i in range(5)]
+    df = spark.createDataFrame(rows, "partition int, offset long, idempotency_key string, payload string")
+    http_delivery(lambda: RecordingTransport(sent, fail_first=1), backoff=0.0, log=log)(df, 7)
+    with pytest.raises(RuntimeError, match="5 messages of batch 8"):
+        deliver_logged(df, lambda: RecordingTransport(sent, fail_first=10), log, 8, retries=2, backoff=0.0)
+    got = delivery_log(spark.read.parquet(log)).orderBy("batch_id").drop("first_sent_at", "last_sent_at").collect()
+    assert [tuple(r) for r in got] == [(7, 5, 5, 10, 5, 5), (8, 5, 0, 15, 10, 15)]
+    assert len(recorded(sent)) == 5
+
+
 def test_passthrough_posts_every_envelope(spark, small_dir, scratch):
     sent = os.path.join(scratch, "sent")
     os.makedirs(sent)
