@@ -56,6 +56,23 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(_is_single(parsed) & as_object.isNotNull(), F.lit(False))
 
 
+def nan_as_null(text: Column | str) -> Column:
+    """JSON text with null for each bare NaN; within strings, NaN stays text.
+
+    Once escaped backslashes and quotes are out of the way, every second piece
+    between quotes lies outside strings.
+    """
+    t = _c(text)
+    backslash, quote = F.lit("\u0001"), F.lit("\u0002")  # JSON allows neither character unescaped
+    marked = F.replace(F.replace(t, F.lit("\\\\"), backslash), F.lit('\\"'), quote)
+    pieces = F.transform(
+        F.split(marked, '"'),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit("NaN"), F.lit("null"))).otherwise(piece),
+    )
+    mended = F.replace(F.replace(F.array_join(pieces, '"'), quote, F.lit('\\"')), backslash, F.lit("\\\\"))
+    return F.when(t.contains("NaN") & ~t.contains(backslash) & ~t.contains(quote), mended).otherwise(t)
+
+
 def json_kind(text: Column | str) -> Column:
     """Classify text as 'empty', 'invalid_json', 'not_object' or 'object'."""
     t = _c(text)

@@ -1,11 +1,12 @@
 """Streaming jobs, run over everything the topic or the feed holds now.
 
-Each ``run_*`` function starts its Structured Streaming query with a fresh
-checkpoint under the session's checkpoint folder, processes all available
-input (``availableNow``), waits for it, and returns the query's output table
-as a batch DataFrame. Deployed continuously, the same transformations run on
-a processing-time trigger against Kafka (``tarmac.streaming.service``,
-``tarmac.sources.streams.TopicSource``).
+Each ``run_*`` function starts its Structured Streaming query, processes all
+available input (``availableNow``), waits for it, and returns the query's output
+table as a batch DataFrame. Checkpoint and output lie in the folder ``state``:
+called again with the same one, a job reads only what has arrived since. Without
+one it starts anew, in a fresh folder under the session's checkpoint folder.
+Deployed continuously, the same transformations run on a processing-time trigger
+against Kafka (``tarmac.streaming.service``, ``tarmac.sources.streams.TopicSource``).
 """
 
 from __future__ import annotations
@@ -72,26 +73,26 @@ def to_upserts(stream: DataFrame, keys: list[str], state: str, compact_every: in
 
 # --- per-message streams ------------------------------------------------------
 
-def run_stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_enrichment(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Enriched events as delivered (the delivery table of the stream)."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir))
-    return to_files(events, new_state_dir(spark, "stream-enrichment"))
+    return to_files(events, state or new_state_dir(spark, "stream-enrichment"))
 
 
-def run_stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_passthrough(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Every message unparsed, wrapped as {"message": text}, as delivered."""
-    return to_files(passthrough_envelopes(topic_stream(spark, data_dir)), new_state_dir(spark, "passthrough"))
+    return to_files(passthrough_envelopes(topic_stream(spark, data_dir)), state or new_state_dir(spark, "passthrough"))
 
 
-def run_live_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_live_map_markers(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Map markers from the enriched stream: coordinates, status colour and escaped popup."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir))
-    return to_files(live_markers(events), new_state_dir(spark, "live-markers"))
+    return to_files(live_markers(events), state or new_state_dir(spark, "live-markers"))
 
 
-def run_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_message_quarantine(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Quarantined messages with their reasons (clean ones go to a side topic)."""
-    state = new_state_dir(spark, "quarantine")
+    state = state or new_state_dir(spark, "quarantine")
     writer = topic_stream(spark, data_dir).writeStream.foreachBatch(
         split_handler(f"{state}/quarantine", f"{state}/clean"))
     run_available(writer, f"{state}/checkpoint")
@@ -101,15 +102,17 @@ def run_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{state}/quarantine/batch=*")
 
 
-def run_stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_to_silver(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The silver rules applied to the topic as a stream, each record once."""
     fields = schemas.RECORD_FIELDS
     recs = decode_records(topic_stream(spark, data_dir), keep=[]).select(*fields)
-    complete = drop_null_rows(recs, fields).dropDuplicates(fields)
+    # The stream remembers a digest of every record, not its text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    complete = drop_null_rows(recs, fields).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     parsed = complete.withColumn("departure_date", parse_departure_date("departure_date"))
     joined = geo_join_inner(parsed, static_lookup(spark, data_dir))
     silver = project_columns(joined, schemas.SILVER_COLUMNS)
-    return to_files(silver, new_state_dir(spark, "stream-silver"))
+    return to_files(silver, state or new_state_dir(spark, "stream-silver"))
 
 
 def run_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,60 +124,61 @@ def run_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- stateful streams -----------------------------------------------------------
 
-def run_stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_country_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Running count of enriched events per country code, with coordinates."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir))
     out = to_upserts(agg.country_counts(events), ["Country_Code", "Latitude", "Longitude"],
-                     new_state_dir(spark, "country-counts"))
+                     state or new_state_dir(spark, "country-counts"))
     return out.select("Country_Code", "messages", "Latitude", "Longitude")
 
 
-def run_stream_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_unmatched_codes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Streamed events per country code that matches no lookup entry."""
     events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir), matched="matched")
-    return to_upserts(agg.unmatched_code_counts(events), ["Country_Code"], new_state_dir(spark, "unmatched-codes"))
+    return to_upserts(agg.unmatched_code_counts(events), ["Country_Code"], state or new_state_dir(spark, "unmatched-codes"))
 
 
-def run_approx_top_countries_stream(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def run_approx_top_countries_stream(spark: SparkSession, data_dir: str, share: float = 0.01,
+                                    state: str | None = None) -> DataFrame:
     """Codes holding at least ``share`` of the non-null-code events, with counts."""
     events = event_fields(topic_stream(spark, data_dir))
-    counts = to_upserts(agg.code_counts(events), ["Country_Code"], new_state_dir(spark, "top-countries"))
+    counts = to_upserts(agg.code_counts(events), ["Country_Code"], state or new_state_dir(spark, "top-countries"))
     total = counts.agg(F.sum("messages")).first()[0] or 0
     return counts.where(F.col("messages") >= F.lit(share * total)).select(
         "Country_Code", F.col("messages").cast("double").alias("messages_est"))
 
 
-def run_approx_daily_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_daily_distinct_passengers(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Messages (exact) and an HLL++ estimate of distinct passengers per UTC day of the stream."""
     events = event_fields(topic_stream(spark, data_dir), keep=["timestamp"])
-    out = to_upserts(agg.daily_distinct_passengers(events), ["day"], new_state_dir(spark, "daily-passengers"))
+    out = to_upserts(agg.daily_distinct_passengers(events), ["day"], state or new_state_dir(spark, "daily-passengers"))
     return out.select("day", "messages", F.col("passengers_est").cast("double").alias("passengers_est"))
 
 
-def run_stream_windowed_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_windowed_status_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Messages per five-minute event-time window and flight status, late data included."""
     events = event_fields(topic_stream(spark, data_dir), keep=["timestamp"])
     return to_upserts(agg.windowed_status_counts(events), ["window_start", "flight_status"],
-                      new_state_dir(spark, "windowed-status"))
+                      state or new_state_dir(spark, "windowed-status"))
 
 
-def run_stream_malformed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_malformed_rate(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Messages and unusable messages per five-minute window of message time."""
     out = to_upserts(agg.windowed_malformed(topic_stream(spark, data_dir)), ["window_start"],
-                     new_state_dir(spark, "malformed-rate"))
+                     state or new_state_dir(spark, "malformed-rate"))
     return out.select("window_start", "window_end", "messages", "unusable",
                       (F.col("unusable") / F.col("messages")).alias("unusable_share"))
 
 
-def run_stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_dedup_messages(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """One message per distinct value (the earliest) with its number of copies."""
-    return to_upserts(agg.first_copies(topic_stream(spark, data_dir)), ["value"], new_state_dir(spark, "dedup"))
+    return to_upserts(agg.first_copies(topic_stream(spark, data_dir)), ["value"], state or new_state_dir(spark, "dedup"))
 
 
-def run_passenger_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_passenger_current_status(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each passenger's latest streamed status, kept as a table keyed by passenger id."""
     events = event_fields(topic_stream(spark, data_dir), keep=["timestamp", "partition", "offset"])
-    return to_upserts(agg.latest_status(events), ["Passenger_ID"], new_state_dir(spark, "passenger-status"))
+    return to_upserts(agg.latest_status(events), ["Passenger_ID"], state or new_state_dir(spark, "passenger-status"))
 
 
 # --- feed streams -----------------------------------------------------------------
@@ -183,9 +187,9 @@ def ingest_stream(spark: SparkSession, data_dir: str, max_files: int | None = No
     return read_ingest_stream(spark, table_path(data_dir, "ingest_requests"), max_files)
 
 
-def run_stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_status_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Known-status counts over delivered payloads, kept current per batch."""
-    state = new_state_dir(spark, "feed-status")
+    state = state or new_state_dir(spark, "feed-status")
     payloads = with_payload_fields(ingest_stream(spark, data_dir), "body", valid="__ok").where("__ok")
     domain = schemas.STATUS_DOMAIN
     aliases = [f"__s{i}" for i in range(len(domain))]
@@ -199,9 +203,9 @@ def run_stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current
 
 
-def run_serving_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_serving_feed(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Feed the ingest log into the durable feed, then drain it with one reader."""
-    state = new_state_dir(spark, "serving-feed")
+    state = state or new_state_dir(spark, "serving-feed")
     writer = start_feed_writer(ingest_stream(spark, data_dir), f"{state}/feed")
     run_available(writer, f"{state}/writer-checkpoint")
     reader = read_feed_stream(spark, f"{state}/feed")

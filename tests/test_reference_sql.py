@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from tarmac.plans import bronze, compare, feed, lineage, reports, silver, streams, topic, traffic
+from tarmac.plans import backfill, bronze, compare, feed, lineage, reports, silver, streams, topic, traffic
 
 CASES = [
     (bronze.run_filtered_file_scan, bronze.FILTERED_FILE_SCAN_SQL),
@@ -63,6 +63,7 @@ CASES = [
     (compare.run_batch_stream_compare, compare.BATCH_STREAM_COMPARE_SQL),
     (lineage.run_silver_lineage, lineage.SILVER_LINEAGE_SQL),
     (lineage.run_country_lookup_changes, lineage.COUNTRY_LOOKUP_CHANGES_SQL),
+    (backfill.run_delivery_backfill, backfill.DELIVERY_BACKFILL_SQL),
     (traffic.run_stream_delivery_log, traffic.STREAM_DELIVERY_LOG_SQL),
     (traffic.run_feed_reader_positions, traffic.FEED_READER_POSITIONS_SQL),
 ]

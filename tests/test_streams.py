@@ -275,3 +275,47 @@ def test_stream_join_is_a_broadcast_and_scan_is_pruned(spark, small_dir, scratch
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet [" in line and "value" in line]
     assert scans and all("timestamp" not in s.split("]")[0] for s in scans)
+
+
+@pytest.mark.parametrize("run", [streams.run_stream_to_silver, streams.run_stream_country_counts,
+                                 streams.run_message_quarantine])
+def test_jobs_go_on_from_their_state_folder(spark, small_dir, scratch, run):
+    data, state = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    os.makedirs(data)
+    os.symlink(table_path(small_dir, "country_codes"), os.path.join(data, "country_codes.parquet"))
+    messages = (table_path(small_dir, "topic_messages"), os.path.join(data, "topic_messages.parquet"), 4,
+                streamdata.arrival_order)
+    streamdata.split_into_files(*messages, stop=2)
+    first = run(spark, data, state=state).count()
+    offsets = os.path.join(state, "checkpoint", "offsets")
+    batches = len([f for f in os.listdir(offsets) if f.isdigit()])
+    assert run(spark, data, state=state).count() == first
+    assert len([f for f in os.listdir(offsets) if f.isdigit()]) == batches  # nothing new, nothing read again
+    streamdata.split_into_files(*messages, start=2)
+    assert same(run(spark, data, state=state), run(spark, small_dir))
+
+
+def test_backfill_delivers_what_is_missing_once(spark):
+    from tarmac.plans.backfill import missing_events
+    from tarmac.streaming.events import with_delivery_columns
+
+    # Made-up messages for this test: bare NaN as a value and within strings, and values that stay unusable.
+    values = [
+        '{"Passenger ID":"A","First Name":NaN,"Last Name":"say \\"NaN, NaN\\" \\\\","Airport Country Code":"FR"}',
+        '{"Passenger ID":"B"}', '{"Passenger ID":Infinity}', '{"Passenger ID":-NaN}', "NaN", "[NaN]", "", None,
+        '{"Passenger ID":"C","Age":NaN}',
+    ]
+    messages = spark.createDataFrame(
+        [(0, i, None if v is None else bytearray(v.encode())) for i, v in enumerate(values)],
+        "partition int, offset long, value binary")
+    requests = spark.createDataFrame(
+        [("air_travel-0-1", "{}"), ("air_travel-0-8", "{broken"), (None, "{}"), ("air_travel-0-00", "{}")],
+        "idempotency_key string, body string")
+    dim = spark.createDataFrame([("FR", 46.0, 2.0, "France")], "country string, latitude double, longitude double, name string")
+    found = missing_events(messages, requests, dim)
+    rows = {r.offset: r for r in found.collect()}
+    assert sorted(rows) == [0, 8]
+    assert (rows[0].First_Name, rows[0].Last_Name) == (None, 'say "NaN, NaN" \\')
+    assert rows[0].Latitude == 46.0 and rows[8].Passenger_ID == "C"
+    sent = with_delivery_columns(found).selectExpr("idempotency_key", "payload AS body")
+    assert missing_events(messages, requests.unionByName(sent), dim).count() == 0
