@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tarmac.session import stored
 
-#: Share of a site's pages above which a line is boilerplate.
-RATIO = 0.1
+#: Share of a site's pages above which a line is boilerplate. Passages that a
+#: few pages copy from each other stay below it; menus and notices lie above.
+RATIO = 0.005
 #: Pages that must contain a line, so that small sites keep theirs.
 MIN_PAGES = 5
 

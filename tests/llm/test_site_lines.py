@@ -36,5 +36,13 @@ def test_equals_brute_force(spark):
     assert got[5] == "\ntext 5" and got[200] == "copied page\nits second line"
 
 
+def test_notice_on_few_pages_of_a_large_site(spark):
+    # Made-up site: a notice on one page in fifty, and a passage that three pages share.
+    rows = [("a", f"text {i}" + "\nnotice" * (i % 50 == 0) + "\nshared passage" * (i in (1, 2, 3))) for i in range(1000)]
+    out = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site")
+    lines = [line for r in out.collect() for line in r["text"].split("\n")]
+    assert lines.count("notice") == 0 and lines.count("shared passage") == 3 and len(lines) == 1003
+
+
 def test_empty_table(spark):
     assert drop_site_lines(spark.createDataFrame([], "source string, text string"), "source").collect() == []
