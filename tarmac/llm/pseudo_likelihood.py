@@ -2,9 +2,11 @@
 
 A small network sees two words on either side of a masked word and predicts
 that word. The summed log-probabilities of all words of a text are its
-pseudo-log-likelihood. The vocabulary is the corpus's most frequent words;
-rarer words fall into hashed classes. A word's number has two digits, the
-second predicted given the first, so no step is as wide as the vocabulary.
+pseudo-log-likelihood. The most frequent words have numbers of their own;
+rarer words fall into hashed classes, and a rare word's probability is that of
+its class times its share of the class's occurrences. The shares come from a
+table of all the corpus's words. A word's number has two digits, the second
+predicted given the first, so no step is as wide as the vocabulary.
 
 The network learns from every document: each task trains a copy on its own
 part of the corpus, and Spark averages the copies by the words they have seen.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from copy import deepcopy
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import UNSPACED, block_words, text_blocks
+from tarmac.session import stored
 
 DIGIT = 64
 #: Words with a number of their own; the remaining numbers are classes of rarer words.
 FREQUENT = 3072
 EDGE = DIGIT * DIGIT
+#: Occurrences that each class keeps for words that the corpus lacks.
+UNSEEN = 0.5
 AROUND = (-2, -1, 1, 2)
 WIDTH = 12
 HIDDEN = 24
@@ -37,8 +43,8 @@ SHAPES = {
 }
 
 
-def _frequent_words(documents: DataFrame) -> np.ndarray:
-    """The most frequent words' hashes, most frequent first, counted over all documents."""
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """(word, n): the hash of every word of all documents, and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,8 +53,19 @@ def _frequent_words(documents: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     counted = documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return np.array([r["word"] for r in rows], np.int64).view(np.uint64)
+    return stored(counted, "word-counts")
+
+
+def _frequent_and_classes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words' hashes, most frequent first, and how often rarer words of each class occur."""
+    rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    frequent = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
+    totals = np.zeros(EDGE - FREQUENT, np.int64)
+    # The number of classes is a power of two, so signed and unsigned hashes have the same remainder.
+    for r in counts.groupBy(F.pmod("word", F.lit(len(totals))).alias("class")).agg(F.sum("n").alias("n")).collect():
+        totals[r["class"]] = r["n"]
+    np.subtract.at(totals, (frequent % np.uint64(len(totals))).astype(np.int64), np.array([r["n"] for r in rows], np.int64))
+    return frequent, totals
 
 
 class WindowNetwork:
@@ -121,14 +138,26 @@ class WindowNetwork:
         w["word"][words] += rate * change / np.sqrt(self.moved["word"][words])
 
 
+class WordModel(NamedTuple):
+    """A fitted network and what it takes to tell the words of a class apart."""
+
+    network: WindowNetwork
+    #: (word, n) for every word of the corpus.
+    counts: DataFrame
+    #: Occurrences of rare words by class.
+    classes: np.ndarray
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def train_network(documents: DataFrame, batch: int = 2048, rate: float = 0.1) -> WindowNetwork:
+def train_network(documents: DataFrame, batch: int = 2048, rate: float = 0.1) -> WordModel:
     """Count words and fit the network, both over all texts of ``documents`` (text)."""
-    net = WindowNetwork(_frequent_words(documents))
+    counts = _word_counts(documents)
+    frequent, classes = _frequent_and_classes(counts)
+    net = WindowNetwork(frequent)
     shared = documents.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,34 +182,52 @@ def train_network(documents: DataFrame, batch: int = 2048, rate: float = 0.1) ->
         flat[rows["place"].to_numpy()] = rows["weight"].to_numpy()
         stops = np.cumsum([w.size for w in net.weights.values()])
         net.weights = {n: part.reshape(SHAPES[n]) for n, part in zip(SHAPES, np.split(flat, stops[:-1]))}
-    return net
+    return WordModel(net, counts, classes)
 
 
-def score_texts(documents: DataFrame, net: WindowNetwork, batch: int = 4096) -> DataFrame:
+def score_texts(documents: DataFrame, model: WordModel, batch: int = 4096) -> DataFrame:
     """Return doc_id, n_words and log_likelihood, summed over all words, for every row.
 
     Takes ``documents`` (doc_id, text), ignoring other columns. A null, empty
-    or blank text has no words and a sum of 0.
+    or blank text has no words and a sum of 0. A word that the corpus lacks
+    counts as half an occurrence in its class.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(net)
+    shared = documents.sparkSession.sparkContext.broadcast((model.network, np.log(model.classes + UNSEEN)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, log_totals = shared.value
         for rows in batches:
             counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+            rare_counts, rare_words = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
             for _, block in text_blocks(rows.column("text").to_pylist()):
                 words, bounds = block_words(block, UNSPACED)
-                numbers, around = shared.value.windows(words, bounds)
-                parts = [shared.value.predict(numbers[i : i + batch], around[i : i + batch])[0] for i in range(0, len(words), batch)]
-                total = np.concatenate(([0], np.cumsum(np.concatenate([np.zeros(0), *parts]))))
+                numbers, around = net.windows(words, bounds)
+                parts = [net.predict(numbers[i : i + batch], around[i : i + batch])[0] for i in range(0, len(words), batch)]
+                scores = np.concatenate([np.zeros(0), *parts])
+                rare = numbers >= FREQUENT
+                scores[rare] -= log_totals[numbers[rare] - FREQUENT]
+                total = np.concatenate(([0], np.cumsum(scores)))
                 counts.append(np.diff(bounds))
                 sums.append(total[bounds[1:]] - total[bounds[:-1]])
+                rare_counts.append(np.diff(np.concatenate(([0], np.cumsum(rare)))[bounds]))
+                rare_words.append(words[rare])
+            ends = np.cumsum(np.concatenate(rare_counts)).astype(np.int32)
+            rare_lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare_words).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))],
-                ["doc_id", "n_words", "log_likelihood"],
+                [rows.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums)), rare_lists],
+                ["doc_id", "n_words", "by_class", "rare"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_words long, log_likelihood double")
+    scored = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_words long, by_class double, rare array<long>")
+    row = ["row", "doc_id", "n_words", "by_class"]
+    rare = scored.withColumn("row", F.monotonically_increasing_id()).select(*row, F.explode_outer("rare").alias("rare"))
+    # Texts without rare words join by their row number, which spreads them over all tasks.
+    found = rare.join(model.counts, F.coalesce("rare", "row") == F.col("word"), "left")
+    within = F.when(F.col("rare").isNull(), 0.0).otherwise(F.log(F.coalesce("n", F.lit(UNSEEN))))
+    return found.groupBy(row).agg(F.sum(within).alias("within")).select(
+        "doc_id", "n_words", (F.col("by_class") + F.col("within")).alias("log_likelihood")
+    )
 
 
 def run_pseudo_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

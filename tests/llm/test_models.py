@@ -1,13 +1,16 @@
 """Held-out behaviour of the trained operators, on made-up texts."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm.pseudo_likelihood import score_texts, train_network
+from tarmac.llm.pseudo_likelihood import EDGE, FREQUENT, score_texts, train_network
 from tarmac.llm.quality import quality, train_quality
 from tarmac.llm.toxicity import best_threshold, toxicity, train_toxicity
+from tarmac.llm.words import UNSPACED, word_hashes
 
 WORDS = "the of and to in that is was for with tree river stone cloud table window paper garden music".split()
 
@@ -47,8 +50,6 @@ def test_odd_texts_and_no_labels(spark, table, train, score):
 
 
 def test_threshold_lies_between_the_classes():
-    import numpy as np
-
     assert best_threshold(np.array([-2.0, -1, 1, 3]), np.array([0, 0, 1, 1])) == 0
 
 
@@ -73,3 +74,19 @@ def test_expected_words_score_higher(spark):
     assert {tuple(r)[1:] for r in score_texts(other, net).where("doc_id > 97").collect()} == {(0, 0.0)}
     empty = docs.limit(0)
     assert score_texts(empty, train_network(empty)).collect() == []
+
+
+def test_rare_words_of_one_class_are_told_apart(spark):
+    # Made-up words: enough frequent ones to fill the vocabulary, and three rare ones that share a class.
+    classes = np.uint64(EDGE - FREQUENT)
+    common = " ".join(f"common{i}" for i in range(FREQUENT))
+    names = [f"rare{i}" for i in range(20000)]
+    same = [w for w, h in zip(names, word_hashes(" ".join(names), UNSPACED)) if h % classes == 7][:3]
+    texts = [common] * 5 + [f"common1 {same[0]} common2"] * 3 + [f"common1 {same[1]} common2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [(i, f"common1 {w} common2") for i, w in enumerate(same)] + [(None, "common1 common2"), (None, None)]
+    out = score_texts(spark.createDataFrame(asked, docs.schema), train_network(docs)).collect()
+    assert sorted(r["n_words"] for r in out) == [0, 2, 3, 3, 3]
+    score = {r["doc_id"]: r["log_likelihood"] for r in out}
+    assert score[0] - score[1] == pytest.approx(math.log(3), abs=1e-4)
+    assert score[1] - score[2] == pytest.approx(math.log(2), abs=1e-4)
