@@ -34,7 +34,7 @@ EDGE = DIGIT * DIGIT
 UNSEEN = 0.5
 AROUND = (-2, -1, 1, 2)
 WIDTH = 12
-HIDDEN = 24
+HIDDEN = 32
 
 SHAPES = {
     "word": (EDGE + 1, WIDTH), "context": (len(AROUND) * WIDTH, HIDDEN), "context_bias": (HIDDEN,),
@@ -130,7 +130,7 @@ class WindowNetwork:
             change /= n
             self.moved[name] += change**2
             w[name] += rate * change / np.sqrt(self.moved[name])
-        order = np.argsort(around.ravel(), kind="stable")
+        order = np.argsort(around.ravel().astype(np.int16), kind="stable")  # 16 bits sort by radix
         words = around.ravel()[order]
         begins = np.flatnonzero(np.diff(words, prepend=-1))
         change, words = np.add.reduceat(back_seen[order], begins) / n, words[begins]
@@ -153,7 +153,7 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def train_network(documents: DataFrame, batch: int = 2048, rate: float = 0.1) -> WordModel:
+def train_network(documents: DataFrame, batch: int = 1024, rate: float = 0.1) -> WordModel:
     """Count words and fit the network, both over all texts of ``documents`` (text)."""
     counts = _word_counts(documents)
     frequent, classes = _frequent_and_classes(counts)
