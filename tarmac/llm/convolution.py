@@ -56,21 +56,24 @@ class TextConvolution:
             packed[start : start + len(text)] = text
         return packed, starts // self.step
 
-    def _answers(self, packed: np.ndarray, windows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def _answers(self, packed: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """All windows and the filters' answers to them; a window that reaches into the next text has none."""
         vectors = self.embedding[packed[:, 0]]
         for k in range(1, packed.shape[1]):
             vectors = vectors + self.embedding[packed[:, k]]
         seen = np.lib.stride_tricks.as_strided(
-            vectors, (windows, width * vectors.shape[1]), (self.step * vectors.strides[0], vectors.itemsize)
+            vectors, (first[-1], width * vectors.shape[1]), (self.step * vectors.strides[0], vectors.itemsize)
         )
-        return seen, seen @ self.layers[f"filter{width}"]
+        answers = seen @ self.layers[f"filter{width}"]
+        answers[(first[1:, None] - np.arange(1, -(-width // self.step))).ravel()] = -np.inf
+        return seen, answers
 
     def logits(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log-odds of label 1 for each text, given as (symbols, embeddings) numbers."""
         if not texts:
             return np.zeros(0, np.float32)
         packed, first = self._pack(texts)
-        pooled = [np.maximum.reduceat(self._answers(packed, first[-1], w)[1], first[:-1]) for w in self.widths]
+        pooled = [np.maximum.reduceat(self._answers(packed, first, w)[1], first[:-1]) for w in self.widths]
         inner = np.maximum(np.concatenate(pooled, axis=1) @ self.layers["inner"] + self.layers["inner_bias"], 0)
         return inner @ self.layers["outer"] + self.layers["outer_bias"]
 
@@ -86,7 +89,7 @@ class TextConvolution:
                 packed, first = self._pack([texts[i] for i in chosen])
                 pooled, winners = [], []
                 for w in self.widths:
-                    seen, answers = self._answers(packed, first[-1], w)
+                    seen, answers = self._answers(packed, first, w)
                     best = np.stack([a + answers[a:b].argmax(0) for a, b in zip(first, first[1:])])
                     pooled.append(np.take_along_axis(answers, best, 0))
                     winners.append((best, seen[best]))

@@ -90,3 +90,13 @@ def test_rare_words_of_one_class_are_told_apart(spark):
     score = {r["doc_id"]: r["log_likelihood"] for r in out}
     assert score[0] - score[1] == pytest.approx(math.log(3), abs=1e-4)
     assert score[1] - score[2] == pytest.approx(math.log(2), abs=1e-4)
+
+
+@pytest.mark.parametrize("label,train,score", [("quality", train_quality, quality), ("toxic", train_toxicity, toxicity)])
+def test_scores_do_not_depend_on_other_texts(table, label, train, score):
+    model = train(table.select("doc_id", "text"), table.select("doc_id", label))
+    few = table.where("doc_id < 60").select("doc_id", "text")
+    runs = [few.repartition(n, "doc_id").select("doc_id", score("text", model).alias("s")).toPandas() for n in (1, 7, 60)]
+    one, *others = [run.set_index("doc_id")["s"].sort_index() for run in runs]
+    for other in others:
+        assert np.abs(one - other).max() < 1e-5
