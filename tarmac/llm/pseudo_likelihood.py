@@ -30,11 +30,14 @@ DIGIT = 64
 #: Words with a number of their own; the remaining numbers are classes of rarer words.
 FREQUENT = 3072
 EDGE = DIGIT * DIGIT
+#: Words whose counts every task holds, 16 bytes each; Spark joins those of the others.
+COUNTED = 200_000
 #: Occurrences that each class keeps for words that the corpus lacks.
 UNSEEN = 0.5
 AROUND = (-2, -1, 1, 2)
 WIDTH = 12
 HIDDEN = 32
+ONES = np.ones(DIGIT, np.float32)
 
 SHAPES = {
     "word": (EDGE + 1, WIDTH), "context": (len(AROUND) * WIDTH, HIDDEN), "context_bias": (HIDDEN,),
@@ -56,16 +59,16 @@ def _word_counts(documents: DataFrame) -> DataFrame:
     return stored(counted, "word-counts")
 
 
-def _frequent_and_classes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words' hashes, most frequent first, and how often rarer words of each class occur."""
-    rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
+def _common_and_classes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent words' hashes, most frequent first, their counts, and how often the rare words of each class occur."""
+    rows = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toArrow()
+    common, n = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     totals = np.zeros(EDGE - FREQUENT, np.int64)
     # The number of classes is a power of two, so signed and unsigned hashes have the same remainder.
     for r in counts.groupBy(F.pmod("word", F.lit(len(totals))).alias("class")).agg(F.sum("n").alias("n")).collect():
         totals[r["class"]] = r["n"]
-    np.subtract.at(totals, (frequent % np.uint64(len(totals))).astype(np.int64), np.array([r["n"] for r in rows], np.int64))
-    return frequent, totals
+    np.subtract.at(totals, (common[:FREQUENT] % np.uint64(len(totals))).astype(np.int64), n[:FREQUENT])
+    return common, n, totals
 
 
 class WindowNetwork:
@@ -101,20 +104,19 @@ class WindowNetwork:
     def predict(self, numbers: np.ndarray, around: np.ndarray) -> tuple:
         """Log-probability of each word, and what training needs of the way there."""
         w = self.weights
-        seen = w["word"][around].reshape(len(around), -1)
+        seen = w["word"].take(around.ravel(), axis=0).reshape(len(around), -1)
         hidden = np.tanh(seen @ w["context"] + w["context_bias"])
-        a, b = np.divmod(numbers, DIGIT)
-        inner = np.tanh(hidden @ w["between"] + w["given"][a])
-        first = _log_softmax(hidden @ w["first"] + w["first_bias"])
-        second = _log_softmax(inner @ w["second"] + w["second_bias"])
-        rows = np.arange(len(numbers))
-        return first[rows, a] + second[rows, b], seen, hidden, inner, first, second, a, b
+        a, b = numbers // DIGIT, numbers % DIGIT
+        inner = np.tanh(hidden @ w["between"] + w["given"].take(a, axis=0))
+        log_a, first = _log_share(hidden @ w["first"] + w["first_bias"], a)
+        log_b, second = _log_share(inner @ w["second"] + w["second_bias"], b)
+        return log_a + log_b, seen, hidden, inner, first, second, a, b
 
     def learn(self, numbers: np.ndarray, around: np.ndarray, rate: float) -> None:
         """One step up the gradient of the log-probability; weights that moved much move less."""
         w, n, rows = self.weights, len(numbers), np.arange(len(numbers))
         _, seen, hidden, inner, first, second, a, b = self.predict(numbers, around)
-        off_first, off_second = -np.exp(first), -np.exp(second)
+        off_first, off_second = (x * (-1 / (x @ ONES))[:, None] for x in (first, second))
         off_first[rows, a] += 1
         off_second[rows, b] += 1
         back_inner = off_second @ w["second"].T * (1 - inner**2)
@@ -146,18 +148,24 @@ class WordModel(NamedTuple):
     counts: DataFrame
     #: Occurrences of rare words by class.
     classes: np.ndarray
+    #: The most frequent words' hashes, rising, and how often each occurs.
+    common: tuple[np.ndarray, np.ndarray]
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def _log_share(scores: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each row's digit, and the exponentials that all digits share in."""
+    if max(scores.max(initial=0), -scores.min(initial=0)) > 80:  # their exponentials would overflow or vanish
+        scores -= scores.max(axis=1, keepdims=True)
+    own = scores.ravel().take(np.arange(0, scores.size, DIGIT) + digits)
+    np.exp(scores, out=scores)
+    return own - np.log(scores @ ONES), scores
 
 
 def train_network(documents: DataFrame, batch: int = 1024, rate: float = 0.1) -> WordModel:
     """Count words and fit the network, both over all texts of ``documents`` (text)."""
     counts = _word_counts(documents)
-    frequent, classes = _frequent_and_classes(counts)
-    net = WindowNetwork(frequent)
+    common, n, classes = _common_and_classes(counts)
+    net = WindowNetwork(common[:FREQUENT])
     shared = documents.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +190,8 @@ def train_network(documents: DataFrame, batch: int = 1024, rate: float = 0.1) ->
         flat[rows["place"].to_numpy()] = rows["weight"].to_numpy()
         stops = np.cumsum([w.size for w in net.weights.values()])
         net.weights = {n: part.reshape(SHAPES[n]) for n, part in zip(SHAPES, np.split(flat, stops[:-1]))}
-    return WordModel(net, counts, classes)
+    order = np.argsort(common)
+    return WordModel(net, counts, classes, (common[order], n[order]))
 
 
 def score_texts(documents: DataFrame, model: WordModel, batch: int = 4096) -> DataFrame:
@@ -192,10 +201,12 @@ def score_texts(documents: DataFrame, model: WordModel, batch: int = 4096) -> Da
     or blank text has no words and a sum of 0. A word that the corpus lacks
     counts as half an occurrence in its class.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.network, np.log(model.classes + UNSEEN)))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (model.network, np.log(model.classes + UNSEEN), model.common[0], np.log(model.common[1]))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, log_totals = shared.value
+        net, log_totals, common, log_counts = shared.value
         for rows in batches:
             counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
             rare_counts, rare_words = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
@@ -204,12 +215,17 @@ def score_texts(documents: DataFrame, model: WordModel, batch: int = 4096) -> Da
                 numbers, around = net.windows(words, bounds)
                 parts = [net.predict(numbers[i : i + batch], around[i : i + batch])[0] for i in range(0, len(words), batch)]
                 scores = np.concatenate([np.zeros(0), *parts])
-                rare = numbers >= FREQUENT
+                rare = np.flatnonzero(numbers >= FREQUENT)
                 scores[rare] -= log_totals[numbers[rare] - FREQUENT]
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, words[rare]), len(common) - 1)
+                    known = common[at] == words[rare]
+                    scores[rare[known]] += log_counts[at[known]]
+                    rare = rare[~known]
                 total = np.concatenate(([0], np.cumsum(scores)))
                 counts.append(np.diff(bounds))
                 sums.append(total[bounds[1:]] - total[bounds[:-1]])
-                rare_counts.append(np.diff(np.concatenate(([0], np.cumsum(rare)))[bounds]))
+                rare_counts.append(np.diff(np.searchsorted(rare, bounds)))
                 rare_words.append(words[rare])
             ends = np.cumsum(np.concatenate(rare_counts)).astype(np.int32)
             rare_lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare_words).view(np.int64)))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.llm import pseudo_likelihood
 from tarmac.llm.pseudo_likelihood import EDGE, FREQUENT, score_texts, train_network
 from tarmac.llm.quality import quality, train_quality
 from tarmac.llm.toxicity import best_threshold, toxicity, train_toxicity
@@ -76,7 +77,9 @@ def test_expected_words_score_higher(spark):
     assert score_texts(empty, train_network(empty)).collect() == []
 
 
-def test_rare_words_of_one_class_are_told_apart(spark):
+@pytest.mark.parametrize("counted", [FREQUENT, 200_000])
+def test_rare_words_of_one_class_are_told_apart(spark, monkeypatch, counted):
+    monkeypatch.setattr(pseudo_likelihood, "COUNTED", counted)  # in the first case Spark joins the rare words' counts
     # Made-up words: enough frequent ones to fill the vocabulary, and three rare ones that share a class.
     classes = np.uint64(EDGE - FREQUENT)
     common = " ".join(f"common{i}" for i in range(FREQUENT))
