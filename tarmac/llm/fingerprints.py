@@ -3,10 +3,11 @@
 A stretch of ``SPAN`` bytes is a closed syncmer if the smallest hash among its
 inner stretches of ``INNER`` bytes lies at its first or last place (Edgar,
 2021). The stretch alone decides that, whatever surrounds it, so a passage
-yields the same anchors in every text that holds it. A fingerprint keeps the
-``ANCHORS`` anchors with the smallest hashes, an even sample of the whole text,
-with their places. Two fingerprints are compared by the anchors that they
-share in the same order.
+yields the same anchors in every text that holds it. A fingerprint keeps each
+anchor whose hash lies below ``BOUND``, one in 32 and so about one for every
+128 bytes, and at least the ``ANCHORS`` anchors with the smallest hashes: an
+even sample that grows with the text. Anchors are kept with their places. Two
+fingerprints are compared by the anchors that they share in the same order.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tarmac.llm.words import gram_hashes, mix, sequence_hash, text_blocks
 SPAN = 12
 INNER = 5
 ANCHORS = 64
+BOUND = 1 << 27
 
 _ANCHOR = np.dtype([("mark", "<u4"), ("place", "<u4")])
 
@@ -58,10 +60,11 @@ def text_fingerprints(texts: list[str | None]) -> list[str]:
         for raw, end in zip(block, ends):
             first, last = np.searchsorted(at, (end - len(raw), end - SPAN + 1))
             marks, places = np.unique(hashes[first:last] >> np.uint64(32), return_index=True)
-            anchors = np.zeros(min(len(marks), ANCHORS) or min(1, len(raw)), _ANCHOR)
+            kept = max(np.searchsorted(marks, BOUND), min(len(marks), ANCHORS))
+            anchors = np.zeros(kept or min(1, len(raw)), _ANCHOR)
             if len(marks):
-                anchors["mark"] = marks[:ANCHORS]
-                anchors["place"] = at[first:last][places[:ANCHORS]] - (end - len(raw))
+                anchors["mark"] = marks[:kept]
+                anchors["place"] = at[first:last][places[:kept]] - (end - len(raw))
             elif len(raw):
                 anchors["mark"] = sequence_hash(mix(np.frombuffer(raw, np.uint8).astype(np.uint64))) >> np.uint64(32)
             out.append(base64.b64encode(anchors.tobytes()).decode())
@@ -77,6 +80,11 @@ def _in_order(places: list[int]) -> int:
     return len(tails)
 
 
+def _complete_to(anchors: np.ndarray) -> int:
+    """The greatest mark up to which a fingerprint holds all anchors of its text."""
+    return max(BOUND - 1, int(anchors["mark"][-1])) if len(anchors) >= ANCHORS else 1 << 32
+
+
 def alike(one: str, other: str) -> float:
     """The share of two texts that agrees, from 0 to 1, estimated from their fingerprints.
 
@@ -87,10 +95,10 @@ def alike(one: str, other: str) -> float:
     a, b = (np.frombuffer(base64.b64decode(f), _ANCHOR) for f in (one, other))
     if not len(a) or not len(b):
         return 0.0
-    union = np.union1d(a["mark"], b["mark"])[: max(len(a), len(b))]
-    _, i, j = np.intersect1d(a["mark"], b["mark"], return_indices=True)
-    i, j = i[a["mark"][i] <= union[-1]], j[b["mark"][j] <= union[-1]]
-    jaccard = _in_order(b["place"][j][np.argsort(a["place"][i])].tolist()) / len(union)
+    top = min(_complete_to(a), _complete_to(b))
+    a, b = a[a["mark"] <= top], b[b["mark"] <= top]
+    _, i, j = np.intersect1d(a["mark"], b["mark"], assume_unique=True, return_indices=True)
+    jaccard = _in_order(b["place"][j][np.argsort(a["place"][i])].tolist()) / (len(a) + len(b) - len(i))
     return 2 * jaccard / (1 + jaccard)
 
 

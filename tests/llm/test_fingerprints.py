@@ -28,6 +28,21 @@ def test_likeness_follows_the_shared_part():
     assert alike(one, moved) < 0.8
 
 
+def test_few_changes_in_a_long_text_show():
+    words = made_up_text(1, 20000).split()
+    for i in range(100, 20000, 200):  # 100 of 20,000 words
+        words[i] = "changed"
+    one, other = text_fingerprints([made_up_text(1, 20000), " ".join(words)])
+    assert 0.95 < alike(one, other) < 1
+
+
+def test_short_and_long_texts_compare_by_their_anchors():
+    text = made_up_text(3, 8000)
+    sets = [set(syncmers(np.frombuffer(t.encode(), np.uint8))[0].tolist()) for t in (text, text[: len(text) // 4])]
+    jaccard = len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    assert abs(alike(*text_fingerprints([text, text[: len(text) // 4]])) - 2 * jaccard / (1 + jaccard)) < 0.1
+
+
 def test_odd_texts(spark):
     texts = [None, "", "a", "b", "short text", "é" * 40, "x" * 200000, "same", "same"]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
