@@ -32,7 +32,7 @@ from tarmac.session import new_state_dir
 #: A single space between two characters that aren't white space: no token of either kind crosses it.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Bytes of text that are aligned at once; a longer text is a block of its own.
-BLOCK = 1 << 23
+BLOCK = 1 << 20
 #: Pairs of tokens whose counts every task holds, 17 bytes each; the rarer ones are joined by Spark.
 COMMON = 1 << 19
 #: Distinct pairs that a task counts before it hands them on.
