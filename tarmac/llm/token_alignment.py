@@ -29,10 +29,15 @@ from tokenizers import Tokenizer
 from tarmac.llm.words import text_blocks
 from tarmac.session import new_state_dir
 
-#: A single space between two characters that aren't white space: no token of either kind crosses it.
-CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Parts of a text that begins with a space. A new one begins at each single space between two
+#: characters that aren't white space, as no token of either kind crosses that place.
+PART = re.compile(r"\s+\S+(?:(?:\s\s+|[^\S ])\S+)*(?:\s+\Z)?|\s+")
+#: Memory for the parts whose tokens a Python worker remembers before it starts afresh, in bytes, about.
+REMEMBERED = 1 << 25
 #: Bytes of text that are aligned at once; a longer text is a block of its own.
 BLOCK = 1 << 20
+#: Documents whose links are counted at once.
+ROWS = 1000
 #: Pairs of tokens whose counts every task holds, 17 bytes each; the rarer ones are joined by Spark.
 COMMON = 1 << 19
 #: Distinct pairs that a task counts before it hands them on.
@@ -61,12 +66,32 @@ class Vocabularies:
         self.bytes_a, self.bytes_b = pa.array(bytes_a), pa.array(bytes_b)
         self.length_a, self.length_b = (pc.binary_length(b).to_numpy() for b in (self.bytes_a, self.bytes_b))
 
-    def encode(self, parts: pa.StringArray) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
-        """Token ids of parts that begin with a space, and which parts both tokenizers give back unchanged."""
-        texts, ids = parts.to_pylist(), pa.list_(pa.int32())
-        a = pa.array([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)], ids)
-        b = pa.array(self.b.encode([text[1:] for text in texts], num_threads=1), ids)  # it adds the space itself
-        return a, b, _gives_back(parts, a, self.bytes_a) & _gives_back(parts, b, self.bytes_b)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without remembered parts."""
+        none = pa.array([], pa.list_(pa.int32()))
+        self.known: dict[str, int] = {}
+        self.tokens, self.intact, self.held = (none, none), np.zeros(0, bool), 0
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, tuple[pa.ListArray, pa.ListArray], np.ndarray]:
+        """The number of each part, which begins with a space, and for all numbers the tokens of both kinds.
+
+        Also says which parts both tokenizers give back unchanged.
+        """
+        if self.held > REMEMBERED:
+            self.forget()
+        new = list({part for part in parts if part not in self.known})
+        if new:
+            self.held += sum(map(len, new)) + 100 * len(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            texts, ids = pa.array(new, pa.string()), pa.list_(pa.int32())
+            a = pa.array([e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)], ids)
+            b = pa.array(self.b.encode([part[1:] for part in new], num_threads=1), ids)  # it adds the space itself
+            intact = _gives_back(texts, a, self.bytes_a) & _gives_back(texts, b, self.bytes_b)
+            self.tokens = tuple(pa.concat_arrays(both) for both in zip(self.tokens, (a, b)))
+            self.intact = np.concatenate((self.intact, intact))
+        return np.array([self.known[part] for part in parts], np.int64), self.tokens, self.intact
 
 
 def _bytes(strings: pa.Array) -> np.ndarray:
@@ -99,11 +124,8 @@ class Alignment(NamedTuple):
     counts: np.ndarray
     #: Each text's groups as ``a1,a2|b1;a3|b2,b3``.
     groups: list[str]
-    #: The text of each link, rising.
-    text: np.ndarray
-    #: A's and B's token of each link.
-    a: np.ndarray
-    b: np.ndarray
+    #: The pairs of tokens that each text links (text, a, b), and how often (times), by text.
+    links: pa.Table
 
 
 def _joined(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -117,11 +139,9 @@ def align(texts: list[str], vocabularies: Vocabularies) -> Alignment:
 
     A text that is empty, or that one of them doesn't give back byte by byte, has no tokens.
     """
-    cut = [CUT.split(" " + text) if text else [] for text in texts]
+    cut = [PART.findall(" " + text) if text else [] for text in texts]
     text = np.repeat(np.arange(len(texts)), [len(parts) for parts in cut])
-    parts = pa.array([part for own in cut for part in own], pa.string()).dictionary_encode()
-    a, b, intact = vocabularies.encode(parts.dictionary)
-    part = parts.indices.to_numpy()
+    part, (a, b), intact = vocabularies.encode([part for own in cut for part in own])
     whole = np.ones(len(texts), bool)
     whole[text[~intact[part]]] = False
     part, text = part[whole[text]], text[whole[text]]
@@ -147,18 +167,22 @@ def align(texts: list[str], vocabularies: Vocabularies) -> Alignment:
     inside = np.flatnonzero(inside)
     link_a = np.concatenate((np.arange(len(a)), np.searchsorted(end_a, end_b[inside])))
     link_b = np.concatenate((np.searchsorted(end_b, end_a), inside))
-    order = np.argsort(text_a[link_a], kind="stable")
-    link_a, link_b = link_a[order], link_b[order]
-    return Alignment(n, pc.binary_join(pa.ListArray.from_arrays(bounds, groups), ";").to_pylist(), text_a[link_a], a[link_a], b[link_b])
+    links = pa.table({"text": text_a[link_a], "a": a[link_a], "b": b[link_b]})
+    links = links.group_by(["text", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+    return Alignment(n, pc.binary_join(pa.ListArray.from_arrays(bounds, groups), ";").to_pylist(), links.rename_columns({"count_all": "times"}))
 
 
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each link of a batch, and its tokens as one number."""
+    """The row of each pair of tokens in a batch, and the pair as one number."""
     a, b = batch.column("link_a"), batch.column("link_b")
     number = pc.list_flatten(a).to_numpy().astype(np.int64) << 32 | pc.list_flatten(b).to_numpy()
     return pc.list_parent_indices(a).to_numpy(), number
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, ROWS) for batch in batches for first in range(0, batch.num_rows, ROWS))
+
+
 def _aligned(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Counts, digest and links of every document, written to the shared folder for the steps that follow."""
     with open(byte_level, encoding="utf-8") as one, open(pieces, "rb") as other:
@@ -170,22 +194,24 @@ def _aligned(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         for batch in batches:
             for first, block in text_blocks(batch.column("text").to_pylist(), BLOCK):
                 found = align([raw.decode() for raw in block], vocabularies)
-                offsets = pa.array(np.searchsorted(found.text, np.arange(len(block) + 1)), pa.int32())
+                links = found.links.combine_chunks()
+                offsets = pa.array(np.searchsorted(links["text"].to_numpy(), np.arange(len(block) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(links[c].to_numpy(), pa.int32())) for c in ("a", "b", "times")]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(block)),
                         *[pa.array(column) for column in found.counts.T],
                         pa.array([sha256(g.encode()).hexdigest() if g else "" for g in found.groups]),
-                        pa.ListArray.from_arrays(offsets, pa.array(found.a)),
-                        pa.ListArray.from_arrays(offsets, pa.array(found.b, pa.int32())),
+                        *lists,
                     ],
-                    ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"],
+                    ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b", "times"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     aligned = documents.select("doc_id", "text").mapInArrow(
         run,
-        f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>",
+        f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, "
+        "link_a array<int>, link_b array<int>, times array<int>",
     )
     path = new_state_dir(documents.sparkSession, "token-links")
     aligned.write.option("compression", "zstd").parquet(path)
@@ -197,10 +223,9 @@ def _pair_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
-            row, pair = _pairs(batch)
-            once = pa.table({"row": row, "pair": pair}).group_by(["row", "pair"], use_threads=False).aggregate([])
-            part = once.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"])
+        for batch in _slices(batches):
+            part = pa.table({"pair": _pairs(batch)[1]}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+            part = part.rename_columns(["pair", "n"])
             if held:
                 part = pa.concat_tables([held, part]).group_by("pair", use_threads=False).aggregate([("n", "sum")])
                 part = part.rename_columns(["pair", "n"])
@@ -242,17 +267,20 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             row, pair = _pairs(batch)
+            times = pc.list_flatten(batch.column("times")).to_numpy()
             at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
             known = pairs[at] == pair if len(pair) else np.zeros(0, bool)
-            total = lambda of: np.bincount(row[known], of[at[known]], batch.num_rows).astype(np.int64)
+            total = lambda rows, of: pa.array(np.bincount(rows, of, batch.num_rows).astype(np.int64))
+            best_links = total(row[known], best[at[known]] * times[known])
+            link_counts = total(row[known], n[at[known]] * times[known])
             rare = np.cumsum(np.bincount(row[~known], minlength=batch.num_rows))
-            rest = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], rare)), pa.int32()), pa.array(pair[~known]))
-            links = pa.array(np.bincount(row, minlength=batch.num_rows))
+            rest = pa.StructArray.from_arrays([pa.array(pair[~known]), pa.array(times[~known])], ["pair", "times"])
+            rest = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], rare)), pa.int32()), rest)
             columns = [batch.column(name) for name in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, links, pa.array(total(best)), pa.array(total(n)), rest],
+                [*columns, total(row, times), best_links, link_counts, rest],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "known_best", "known_sum", "rare"],
             )
 
@@ -260,13 +288,14 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
     scored = aligned.mapInArrow(
         run,
         f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, "
-        "n_links long, known_best long, known_sum long, rare array<long>",
+        "n_links long, known_best long, known_sum long, rare array<struct<pair: long, times: int>>",
     )
     row = ["row", *[name for name in scored.columns if name != "rare"]]
     # Rows without rare links join by their own number, which spreads them over all tasks; no pair is negative.
     rare = scored.withColumn("row", F.monotonically_increasing_id()).select(*row, F.explode_outer("rare").alias("rare"))
-    found = rare.join(counts, F.coalesce("rare", -1 - F.col("row")) == F.col("pair"), "left")
-    return found.groupBy(row).agg(F.count_if("best").alias("best"), F.coalesce(F.sum("n"), F.lit(0)).alias("sum")).select(
+    found = rare.join(counts, F.coalesce("rare.pair", -1 - F.col("row")) == F.col("pair"), "left")
+    times = lambda count: F.coalesce(F.sum(F.col("rare.times") * count), F.lit(0))
+    return found.groupBy(row).agg(times(F.col("best").cast("int")).alias("best"), times(F.col("n")).alias("sum")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
         (F.col("known_best") + F.col("best")).alias("n_best"),
         (F.col("known_sum") + F.col("sum")).alias("count_sum"),

@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -46,15 +46,23 @@ def plain(text, v):
     return a, b, ";".join(groups), [(i, j) for i, s, e in a for j, t, f in b if max(s, t) < min(e, f)]
 
 
+def linked(found):
+    """How often each text links each pair of tokens."""
+    out = defaultdict(Counter)
+    for link in found.links.to_pylist():
+        out[link["text"]][link["a"], link["b"]] = link["times"]
+    return out
+
+
 def test_alignment_equals_a_plain_loop(vocabularies):
     texts = [t or "" for t in ODD if t != "x" * 5000] + made_up_texts(600)
     found = align(texts, vocabularies)
+    times = linked(found)
     for i, text in enumerate(texts):
         a, b, groups, links = plain(text, vocabularies)
-        own = found.text == i
         assert found.counts[i].tolist() == [len(a), len(b), groups.count(";") + bool(groups)], repr(text)
         assert found.groups[i] == groups
-        assert sorted(zip(found.a[own].tolist(), found.b[own].tolist())) == sorted(links)
+        assert times[i] == Counter(links)
 
 
 @pytest.mark.parametrize("common", [1, 1 << 19])
@@ -64,7 +72,7 @@ def test_corpus_counts(spark, vocabularies, monkeypatch, common):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_links string").repartition(3)
     links = [plain(t, vocabularies) if t != "x" * 5000 else None for t in texts]
     long = align(["x" * 5000], vocabularies)
-    links[texts.index("x" * 5000)] = (range(long.counts[0][0]), range(long.counts[0][1]), long.groups[0], list(zip(long.a.tolist(), long.b.tolist())))
+    links[texts.index("x" * 5000)] = (range(long.counts[0][0]), range(long.counts[0][1]), long.groups[0], list(linked(long)[0].elements()))
     holds = Counter(pair for *_, own in links for pair in set(own))
     most = Counter()
     for (a, _), n in holds.items():
