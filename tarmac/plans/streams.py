@@ -27,11 +27,12 @@ from tarmac.plans.topic import DECODED_CTE, decode_records
 from tarmac.session import list_dirs, new_state_dir, path_exists
 from tarmac.sinks.topic import publish
 from tarmac.sinks.versioned import ChangelogTable, changelog_batches
-from tarmac.sources.streams import TopicSource, read_ingest_stream, read_topic_stream
+from tarmac.sources.streams import TopicSource, read_answer_stream, read_ingest_stream, read_topic_stream
 from tarmac.sources.tables import table_path
 from tarmac.streaming import aggregates as agg
 from tarmac.streaming.events import enrich_events, event_fields, live_markers, passthrough_envelopes
 from tarmac.streaming.feed import read_feed_stream, start_feed_writer
+from tarmac.streaming.live import read_reader_counts, start_reader_counts
 from tarmac.streaming.quarantine import split_handler
 from tarmac.streaming.runner import append_files, run_available
 
@@ -212,6 +213,15 @@ def run_serving_feed(spark: SparkSession, data_dir: str, state: str | None = Non
     return to_files(reader, f"{state}/reader").orderBy("request_id")
 
 
+def run_live_status_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Per feed reader, how many rows of each known status it has received so far."""
+    state = state or new_state_dir(spark, "reader-counts")
+    run_available(start_feed_writer(ingest_stream(spark, data_dir), f"{state}/feed"), f"{state}/writer-checkpoint")
+    answers = read_answer_stream(spark, table_path(data_dir, "feed_reads"))
+    start_reader_counts(answers, f"{state}/feed", f"{state}/live", once=True)
+    return read_reader_counts(spark, f"{state}/live")
+
+
 # --- reference SQL (DuckDB, over the stored tables as views) -----------------
 # Each streaming job's final table equals a batch query over the whole topic.
 

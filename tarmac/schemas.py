@@ -129,6 +129,17 @@ INGEST_SCHEMA = T.StructType(
     ]
 )
 
+# Answers of the serving feed to its readers: the rows after one request id, up to another.
+READS_SCHEMA = T.StructType(
+    [
+        T.StructField("read_id", T.LongType(), True),
+        T.StructField("reader", T.StringType(), True),
+        T.StructField("after_id", T.LongType(), True),
+        T.StructField("upto_id", T.LongType(), True),
+        T.StructField("read_at", T.TimestampType(), True),
+    ]
+)
+
 # Topic message key -> enriched event field, for the five fields the stream uses.
 EVENT_FIELDS: dict[str, str] = {
     "Passenger ID": "Passenger_ID",

@@ -93,3 +93,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 def read_ingest_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """An unbounded DataFrame of ingest requests from Parquet files."""
     return _file_stream(spark, path, schemas.INGEST_SCHEMA, max_files)
+
+
+def read_answer_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """An unbounded DataFrame of the serving feed's answers to its readers, from Parquet files."""
+    return _file_stream(spark, path, schemas.READS_SCHEMA, max_files)
