@@ -20,7 +20,7 @@ from tarmac.functions.jsontext import with_payload_fields
 from tarmac.operators.cleaning import drop_null_rows, project_columns
 from tarmac.operators.counts import unpivot_counts
 from tarmac.operators.enrich import geo_join_inner
-from tarmac.plans.bronze import bronze
+from tarmac.plans.bronze import BRONZE_CTE, bronze
 from tarmac.plans.feed import escape_html_sql, json_field_sql, json_object_sql, strict_json_sql
 from tarmac.plans.silver import DEPARTURE_DAY_SQL, country_lookup
 from tarmac.plans.topic import DECODED_CTE, decode_records
@@ -34,6 +34,7 @@ from tarmac.streaming.events import enrich_events, event_fields, live_markers, p
 from tarmac.streaming.feed import read_feed_stream, start_feed_writer
 from tarmac.streaming.live import read_reader_counts, start_reader_counts
 from tarmac.streaming.quarantine import split_handler
+from tarmac.streaming.realtime import read_delivered, start_realtime
 from tarmac.streaming.runner import append_files, run_available
 
 
@@ -222,6 +223,14 @@ def run_live_status_counts(spark: SparkSession, data_dir: str, state: str | None
     return read_reader_counts(spark, f"{state}/live")
 
 
+def run_realtime_run(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Publish bronze to the topic while a stream enriches and delivers it; return what was delivered."""
+    state = state or new_state_dir(spark, "realtime")
+    landed = bronze(spark, data_dir)
+    start_realtime(spark, landed, country_lookup(spark, data_dir), state, rows_per_tick=250_000, interval="0 seconds").wait(until_done=True)
+    return read_delivered(spark, state)
+
+
 # --- reference SQL (DuckDB, over the stored tables as views) -----------------
 # Each streaming job's final table equals a batch query over the whole topic.
 
@@ -339,3 +348,9 @@ def run_paced_replay(spark: SparkSession, data_dir: str, ticks: int = 3) -> Data
     paced_replay(spark, landed, "seq", state, f"{state}/air_travel", rows_per_tick=max(1, -(-n // ticks)),
                  interval="0 seconds")
     return read_replayed(spark, f"{state}/air_travel", "seq bigint, tick bigint, value binary")
+REALTIME_RUN_SQL = f"""
+WITH {BRONZE_CTE}
+SELECT b.passenger_id AS Passenger_ID, b.first_name AS First_Name, b.last_name AS Last_Name,
+       b.country_code AS Country_Code, b.flight_status AS Flight_Status, c.latitude AS Latitude, c.longitude AS Longitude
+FROM bronze b LEFT JOIN country_codes c ON c.country = b.country_code
+"""

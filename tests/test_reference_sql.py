@@ -44,6 +44,7 @@ CASES = [
     (feed.run_feed_duplicate_deliveries, feed.FEED_DUPLICATE_DELIVERIES_SQL),
     (feed.run_feed_invalid_bodies, feed.FEED_INVALID_BODIES_SQL),
     (streams.run_serving_feed, feed.SERVING_FEED_SQL),
+    (streams.run_realtime_run, streams.REALTIME_RUN_SQL),
     (streams.run_live_status_counts, feed.LIVE_STATUS_COUNTS_SQL),
     (streams.run_stream_status_counts, feed.STREAM_STATUS_COUNTS_SQL),
     (topic.run_decode_messages, topic.DECODE_MESSAGES_SQL),
