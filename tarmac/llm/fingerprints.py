@@ -17,6 +17,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -26,6 +27,7 @@ SPAN = 12
 INNER = 5
 ANCHORS = 64
 BOUND = 1 << 27
+ROWS = 500
 
 _ANCHOR = np.dtype([("mark", "<u4"), ("place", "<u4")])
 
@@ -102,10 +104,11 @@ def alike(one: str, other: str) -> float:
     return 2 * jaccard / (1 + jaccard)
 
 
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """The fingerprint of a text column."""
-    return pd.Series(text_fingerprints(texts.tolist()), dtype=object)
+@F.arrow_udf(StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """The fingerprint of a text column; only ``ROWS`` texts at a time become Python strings."""
+    parts = (texts[i : i + ROWS].to_pylist() for i in range(0, len(texts), ROWS))
+    return pa.array([mark for part in parts for mark in text_fingerprints(part)], pa.string())
 
 
 @F.pandas_udf(DoubleType())
