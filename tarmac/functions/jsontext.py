@@ -1,9 +1,9 @@
 """JSON encoding and decoding of flight records, messages and payloads.
 
 Validity is strict JSON: bare NaN or Infinity, single quotes, truncated text and
-plain words are invalid. ``try_parse_json`` applies that grammar, and the parsed
-value is an object when it casts to a struct. Everything runs in the JVM, so no
-Python is involved per row.
+plain words are invalid; an object may repeat a key, and its last value counts.
+A text is parsed once for its validity and all its fields, by Spark's own parser,
+so no Python is involved per row.
 """
 
 from __future__ import annotations
@@ -26,34 +26,65 @@ def decode_message(col: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(c), c.cast("string"))
 
 
-# Ends the array that a text is parsed in. A text that closes the array itself
-# would have to hold this value to be taken for a single one.
+# Ends the array that a text is parsed in. A text that closes the array itself,
+# or holds several values, has no such value in second place.
 _SEAL = uuid.uuid4().hex
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_OBJECT_START = r"^[ \t\r\n]*\{"
 
-
-def _wrapped(text: Column) -> Column:
-    """Parse ``[[text], seal]``: the parser stops after the first value, so it must be a closed one."""
-    return F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{_SEAL}"]')))
-
-
-def _is_single(parsed: Column) -> Column:
-    def item(path: str, kind: str = "variant") -> Column:
-        return F.try_variant_get(parsed, path, kind)
-
-    return (item("$[1]", "string") == _SEAL) & item("$[0][0]").isNotNull() & item("$[0][1]").isNull()
+# Stands before a number that is parsed as a string, which keeps its digits as
+# they are and tells it from a string.
+_NUMBER = uuid.uuid4().hex
+_NOT_NUMBERS = r'(?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf"(?s)\G({_NOT_NUMBERS})({_JSON_NUMBER})(?=\s*(?:[,\]}}]|$))"
 
 
 def is_strict_json(text: Column | str) -> Column:
     """True when the text is one strict JSON value of any type; false for null text."""
-    return F.coalesce(_is_single(_wrapped(_c(text))), F.lit(False))
+    values = F.from_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_SEAL}"]')), "array<string>", _STRICT)
+    return F.coalesce(F.get(values, 1) == _SEAL, F.lit(False))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one strict JSON object (``{}`` included)."""
-    parsed = _wrapped(_c(text))
-    # The parsed variant is an object exactly when it casts to a struct.
-    as_object = F.try_variant_get(parsed, "$[0][0]", "struct<>")
-    return F.coalesce(_is_single(parsed) & as_object.isNotNull(), F.lit(False))
+    return F.coalesce(_c(text).rlike(_OBJECT_START), F.lit(False)) & is_strict_json(text)
+
+
+def object_entries(text: Column | str) -> Column:
+    """The top-level ``keys`` and ``values`` of a strict JSON object, the last one first; null for any other text.
+
+    The values are for ``entry_text`` and ``entry_number``.
+    """
+    marked = F.regexp_replace(_c(text), F.lit(_NEXT_NUMBER), F.lit(f'$1"{_NUMBER}$2"'))
+    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":""}}]'))
+    values = F.from_json(sealed, "array<map<string,string>>", _STRICT)
+    # The function sees the parsed values under a name, so they aren't parsed for each use.
+    return F.get(F.transform(F.array(values), _sealed_entries), 0)
+
+
+def _sealed_entries(values: Column) -> Column:
+    entries = F.get(values, 0)
+    pairs = F.struct(F.reverse(F.map_keys(entries)).alias("keys"), F.reverse(F.map_values(entries)).alias("values"))
+    return F.when(entries.isNotNull() & F.map_contains_key(F.get(values, 1), _SEAL), pairs)
+
+
+def _entry(entries: Column, key: str) -> Column:
+    """The last value of a key."""
+    return F.get(entries["values"], (F.array_position(entries["keys"], key) - 1).cast("int"))
+
+
+def entry_text(entries: Column | str, key: str) -> Column:
+    """A string's decoded text, another value's JSON text with its numbers as written; null if missing or null."""
+    value = _entry(_c(entries), key)
+    unmarked = F.regexp_replace(value, F.lit(f'^{_NUMBER}|"{_NUMBER}([^"]*)"'), F.lit("$1"))
+    return F.when(value.contains(_NUMBER), unmarked).otherwise(value)
+
+
+def entry_number(entries: Column | str, key: str) -> Column:
+    """The key's JSON number as a double; null for strings, other types or null."""
+    value = _entry(_c(entries), key)
+    return F.when(value.startswith(_NUMBER), F.substring(value, len(_NUMBER) + 1, 1 << 30).try_cast("double"))
 
 
 def nan_as_null(text: Column | str) -> Column:
@@ -80,49 +111,32 @@ def json_kind(text: Column | str) -> Column:
         F.when(t.isNull(), F.lit(None))
         .when(F.length(t) == 0, F.lit("empty"))
         .when(~is_strict_json(t), F.lit("invalid_json"))
-        .when(~is_json_object(t), F.lit("not_object"))
+        .when(~t.rlike(_OBJECT_START), F.lit("not_object"))
         .otherwise(F.lit("object"))
     )
 
 
+def _with_entries(df: DataFrame, text: str) -> DataFrame:
+    """Add the entries of a JSON object column as ``__entries``.
+
+    They come out of a generator: Spark moves no filter below one, so filters on
+    the fields read the parsed entries instead of parsing the text again.
+    """
+    return df.select("*", F.explode_outer(F.array(object_entries(text))).alias("__entries"))
+
+
 def with_json_fields(df: DataFrame, text: str, fields: dict[str, str], valid: str | None = None) -> DataFrame:
     """Add top-level keys of a JSON object text column as string columns.
 
     ``fields`` maps each JSON key, matched exactly, to its output column. A
     string value gives its decoded text, any other value its JSON text, and a
     missing key or JSON null gives null. Text that is not a strict JSON object
-    gives null in every field. The text is parsed once for all keys
-    (``json_tuple``). ``valid`` names an optional boolean column to add.
+    gives null in every field. ``valid`` names an optional boolean column to add.
     """
-    ok = "__json_ok"
-    keys = list(fields)
-    raw = [f"__json_{i}" for i in range(len(keys))]
-    # The flag is computed below the generator, so filters on the fields refer
-    # to it instead of repeating the parse once per field.
-    flagged = df.select("*", is_json_object(text).alias(ok))
-    parsed = flagged.select("*", F.json_tuple(F.col(text), *keys).alias(*raw))
-    out = [F.col(c) for c in df.columns]
-    out += [F.when(F.col(ok), F.col(r)).alias(name) for r, name in zip(raw, fields.values())]
+    out = [F.col(c) for c in df.columns] + [entry_text("__entries", key).alias(name) for key, name in fields.items()]
     if valid:
-        out.append(F.col(ok).alias(valid))
-    return parsed.select(*out)
-
-
-def _json_path(key: str) -> str:
-    # Bracket notation keeps keys with spaces intact.
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
-
-
-def json_number(text: Column | str, key: str) -> Column:
-    """The key's JSON number as a double; null for strings, other types or null.
-
-    ``text`` may be JSON text or an already parsed variant column.
-    """
-    parsed = _c(text)
-    v = F.try_variant_get(parsed, _json_path(key), "variant")
-    is_number = F.schema_of_variant(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-    return F.when(is_number, F.try_variant_get(v, "$", "double"))
+        out.append(F.col("__entries").isNotNull().alias(valid))
+    return _with_entries(df, text).select(*out)
 
 
 def record_to_json(fields: list[str] | None = None, headers: dict[str, str] | None = None) -> Column:
@@ -158,16 +172,8 @@ def with_payload_fields(df: DataFrame, text: str, valid: str | None = None) -> D
     are doubles when the key holds a JSON number and null otherwise, without
     affecting the other fields.
     """
-    mapping = {f: f for f in schemas.PAYLOAD_TEXT_FIELDS}
-    out = with_json_fields(df, text, mapping, valid="__payload_ok")
-    # Parse once into a variant; both coordinates are read from it.
-    out = out.select("*", F.when(F.col("__payload_ok"), F.try_parse_json(F.col(text))).alias("__variant"))
-    out = out.select(
-        *[c for c in out.columns if c != "__variant"],
-        *[json_number("__variant", k).alias(k) for k in ("Latitude", "Longitude")],
-    )
+    out = [F.col(c) for c in df.columns] + [entry_text("__entries", f).alias(f) for f in schemas.PAYLOAD_TEXT_FIELDS]
     if valid:
-        out = out.withColumnRenamed("__payload_ok", valid)
-    else:
-        out = out.drop("__payload_ok")
-    return out
+        out.append(F.col("__entries").isNotNull().alias(valid))
+    out += [entry_number("__entries", k).alias(k) for k in ("Latitude", "Longitude")]
+    return _with_entries(df, text).select(*out)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import schemas
-from tarmac.functions.jsontext import decode_message, is_json_object, is_strict_json
+from tarmac.functions.jsontext import decode_message, is_strict_json, object_entries
 from tarmac.session import path_exists
 
 REQUIRED_KEYS: list[str] = list(schemas.EVENT_FIELDS)
@@ -14,17 +14,22 @@ REQUIRED_KEYS: list[str] = list(schemas.EVENT_FIELDS)
 
 def quarantine_reason(value: str = "value", required: list[str] | None = None):
     """The first reason a message cannot yield a flight record, or null if it can."""
-    required = required or REQUIRED_KEYS
+    required = F.array(*[F.lit(k) for k in required or REQUIRED_KEYS])
     v = F.col(value)
     text = decode_message(value)
-    missing = F.array_except(F.array(*[F.lit(k) for k in required]), F.json_object_keys(text))
+
+    def of_entries(entries):
+        return (
+            F.when(entries.isNotNull(), F.when(F.size(F.array_except(required, entries["keys"])) > 0, F.lit("missing_fields")))
+            .when(is_strict_json(text), F.lit("not_object"))
+            .otherwise(F.lit("invalid_json"))
+        )
+
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.length(v) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(v), F.lit("not_utf8"))
-        .when(~is_strict_json(text), F.lit("invalid_json"))
-        .when(~is_json_object(text), F.lit("not_object"))
-        .when(F.size(missing) > 0, F.lit("missing_fields"))
+        .otherwise(F.get(F.transform(F.array(object_entries(text)), of_entries), 0))
     )
 
 

@@ -46,6 +46,17 @@ JSON_CASES = [
     ('{"a b":Infinity}', None, None),
     ("{'a b':'x'}", None, None),
     ('{"a b":"\\u00e9"}', "é", None),
+    ('{"a b":34.00,"c":1e2}', "34.00", "1e2"),
+    ('{"a b":12345678901234567890.12345678901234567890,"c":-0}', "12345678901234567890.12345678901234567890", "-0"),
+    ('{"a b":"34.00, 1","c":[1.50, "1.50"]}', "34.00, 1", '[1.50,"1.50"]'),
+    ('{"a b":"x","c":1,"a b":"y"}', "y", "1"),
+    ('{"a b":01}', None, None),
+    ('{1:"x","a b":"y"}', None, None),
+    ('{"a b":"x"},{"a b":"y"}', None, None),
+    ('{"a b":"x"}]', None, None),
+    (' {"a b" : 7 } ', "7", None),
+    ('{"a b":"say \\"5\\", 6","c":"\\\\"}', 'say "5", 6', "\\"),
+    ('{"a b":"' + "1, " * 50_000 + '","c":' + "[2," * 100 + "3" + "]" * 100 + "}", "1, " * 50_000, "[2," * 100 + "3" + "]" * 100),
 ]
 
 
@@ -58,11 +69,22 @@ def test_json_fields(spark):
 def test_json_kinds(spark):
     # Made-up bodies, some deliberately invalid.
     texts = ["", "{}", '{"a":1}', "[1]", "null", "12", '"On Time"', "nope", '{"a":NaN}', '{"a":1', None,
-             '{"a":1} x', "[1] junk", " true "]
+             '{"a":1} x', "[1] junk", " true ", '{"a":1,"a":2}', "1,2"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(jsontext.json_kind("t")).collect()]
     assert got == ["empty", "object", "object", "not_object", "not_object", "not_object", "not_object",
-                   "invalid_json", "invalid_json", "invalid_json", None, "invalid_json", "invalid_json", "not_object"]
+                   "invalid_json", "invalid_json", "invalid_json", None, "invalid_json", "invalid_json", "not_object", "object", "invalid_json"]
+
+
+def test_each_text_is_parsed_once(spark):
+    from tarmac.plans.feed import map_markers, valid_payloads
+    from tarmac.streaming.quarantine import quarantine_reason
+
+    bodies = spark.range(3).selectExpr("id AS request_id", "current_timestamp() AS received_at", "string(id) AS body")
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType")
+    assert parses(map_markers(valid_payloads(bodies), ["request_id"])) == 1
+    # Messages that aren't objects are parsed again, to tell other JSON from invalid text.
+    assert parses(bodies.select(quarantine_reason("body"))) == 2
 
 
 def test_payload_numbers(spark):
