@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.counts import status_counts
 from tarmac.plans.silver import SILVER_CTE, run_silver_flights
-from tarmac.plans.streams import EVENTS_CTE, run_stream_enrichment
+from tarmac.plans.streams import EVENTS_CTE, static_lookup, to_status_counts, topic_stream
+from tarmac.session import new_state_dir
+from tarmac.streaming.events import enrich_events
 
 
-def batch_stream_compare(silver: DataFrame, events: DataFrame) -> DataFrame:
+def batch_stream_compare(silver: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Silver's status counts beside those (status, n) that a stream has kept."""
     b = status_counts(silver, "flight_status").withColumnRenamed("n", "batch_n")
-    s = status_counts(events, "Flight_Status").withColumnRenamed("n", "stream_n")
+    s = streamed.withColumnRenamed("n", "stream_n")
     return b.join(s, "status").select(
         "status", "batch_n", "stream_n", (F.col("stream_n") - F.col("batch_n")).alias("diff"))
 
 
 def run_batch_stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-status counts of silver beside those of the enriched stream, with their difference."""
-    return batch_stream_compare(run_silver_flights(spark, data_dir), run_stream_enrichment(spark, data_dir))
+    events = enrich_events(topic_stream(spark, data_dir), static_lookup(spark, data_dir))
+    return batch_stream_compare(run_silver_flights(spark, data_dir), to_status_counts(events, new_state_dir(spark, "event-status")))
 
 
 # --- reference SQL (DuckDB, over the stored tables as views) -----------------

@@ -191,8 +191,13 @@ def ingest_stream(spark: SparkSession, data_dir: str, max_files: int | None = No
 
 def run_stream_status_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Known-status counts over delivered payloads, kept current per batch."""
-    state = state or new_state_dir(spark, "feed-status")
     payloads = with_payload_fields(ingest_stream(spark, data_dir), "body", valid="__ok").where("__ok")
+    return to_status_counts(payloads, state or new_state_dir(spark, "feed-status"))
+
+
+def to_status_counts(payloads: DataFrame, state: str) -> DataFrame:
+    """Run a stream of payloads into the current counts of the known statuses, and read them."""
+    spark = payloads.sparkSession
     domain = schemas.STATUS_DOMAIN
     aliases = [f"__s{i}" for i in range(len(domain))]
     table = ChangelogTable(spark, f"{state}/table", ["status"])

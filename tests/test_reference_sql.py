@@ -5,7 +5,8 @@ import os
 import pytest
 
 import oracle
-from tarmac.plans import backfill, bronze, compare, feed, lineage, reports, silver, streams, topic, traffic
+from tarmac.plans import backfill, bronze, catch_up, compare, erasure, feed, lineage, lookup_update, repair, reports
+from tarmac.plans import silver, streams, topic, traffic
 
 CASES = [
     (bronze.run_filtered_file_scan, bronze.FILTERED_FILE_SCAN_SQL),
@@ -66,6 +67,10 @@ CASES = [
     (lineage.run_silver_lineage, lineage.SILVER_LINEAGE_SQL),
     (lineage.run_country_lookup_changes, lineage.COUNTRY_LOOKUP_CHANGES_SQL),
     (backfill.run_delivery_backfill, backfill.DELIVERY_BACKFILL_SQL),
+    (repair.run_silver_repaired, repair.SILVER_REPAIRED_SQL),
+    (lookup_update.run_silver_lookup_update, lookup_update.SILVER_LOOKUP_UPDATE_SQL),
+    (catch_up.run_feed_reader_catch_up, catch_up.FEED_READER_CATCH_UP_SQL),
+    (erasure.run_passenger_erasure, erasure.PASSENGER_ERASURE_SQL),
     (traffic.run_stream_delivery_log, traffic.STREAM_DELIVERY_LOG_SQL),
     (traffic.run_feed_reader_positions, traffic.FEED_READER_POSITIONS_SQL),
 ]
