@@ -10,7 +10,7 @@ from tarmac.plans.bronze import flight_lines
 from tarmac.plans.feed import ingest_requests
 from tarmac.plans.silver import SILVER_CTE, run_silver_flights
 from tarmac.plans.topic import topic_messages
-from tarmac.session import new_state_dir, path_exists
+from tarmac.session import new_state_dir, path_exists, stored
 
 
 def quoted_texts(text: Column) -> Column:
@@ -19,22 +19,22 @@ def quoted_texts(text: Column) -> Column:
     return F.array_distinct(F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0))))
 
 
-def _erase(table: DataFrame, names: Column, passengers: DataFrame, path: str) -> DataFrame:
+def _erase(table: DataFrame, key: Column, names: Column, passengers: DataFrame, path: str) -> DataFrame:
     """Write the rows of ``table`` that name none of ``passengers``; return how many name each.
 
-    Rows that name a passenger are found by a digest of their names: rows with
-    the same names are erased together. The counts are written first, so that
+    Rows with the same ``key`` have the same ``names`` and are erased together. The counts are written first, so that
     the rows that remain are the last sign of a finished table.
     """
-    spark, counted = table.sparkSession, "passenger_id string, digest string, n long"
+    spark, counted = table.sparkSession, "passenger_id string, key string, n long"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        digest = F.sha2(F.to_json(F.struct(names.alias("names"))), 256)
-        listed = bounded_broadcast(passengers)
-        named = table.select(digest.alias("digest"), F.explode(names).alias("passenger_id")).join(listed, "passenger_id")
-        named.groupBy("passenger_id", "digest").agg(F.count("*").alias("n")).write.mode("overwrite").parquet(f"{path}-erased")
+        listed = bounded_broadcast(passengers.select(F.col("passenger_id").alias("listed_id")))
+        # The key is made after the join, for the rows found, not for every name in the table.
+        found = table.select("*", F.explode(names).alias("named_id")).join(listed, F.col("named_id") == F.col("listed_id"))
+        named = found.select(F.col("listed_id").alias("passenger_id"), key.alias("key"))
+        named.groupBy("passenger_id", "key").agg(F.count("*").alias("n")).write.mode("overwrite").parquet(f"{path}-erased")
         named = spark.read.schema(counted).parquet(f"{path}-erased")
-        erased = bounded_broadcast(named.select("digest").distinct())
-        table.withColumn("digest", digest).join(erased, "digest", "left_anti").drop("digest").write.mode("overwrite").parquet(path)
+        erased = bounded_broadcast(named.select(F.col("key").alias("erased_key")).distinct())
+        table.join(erased, key == F.col("erased_key"), "left_anti").write.mode("overwrite").parquet(path)
     named = spark.read.schema(counted).parquet(f"{path}-erased")
     return named.groupBy("passenger_id").agg(F.sum("n").alias("n"))
 
@@ -48,13 +48,14 @@ def erase_passengers(passengers: DataFrame, lines: DataFrame, silver: DataFrame,
     or not, holds one directly between double quotes. Called again after a
     stop, it goes on with the tables that aren't finished.
     """
-    ids = passengers.where("passenger_id IS NOT NULL").select("passenger_id").distinct()
-    own = F.array("passenger_id")
+    ids = stored(passengers.where("passenger_id IS NOT NULL").select("passenger_id").distinct(), "passengers-to-erase")
+    by_id = lambda table, path: _erase(table, F.col("passenger_id"), F.array("passenger_id"), ids, path)
+    by_text = lambda table, text, path: _erase(table, F.sha2(text, 256), quoted_texts(text), ids, path)
     lost = {
-        "lines": _erase(lines, own, ids, f"{root}/lines"),
-        "silver_rows": _erase(silver, own, ids, f"{root}/silver"),
-        "messages": _erase(messages, quoted_texts(F.col("value").cast("string")), ids, f"{root}/messages"),
-        "requests": _erase(requests, quoted_texts(F.col("body")), ids, f"{root}/requests"),
+        "lines": by_id(lines, f"{root}/lines"),
+        "silver_rows": by_id(silver, f"{root}/silver"),
+        "messages": by_text(messages, F.col("value").cast("string"), f"{root}/messages"),
+        "requests": by_text(requests, F.col("body"), f"{root}/requests"),
     }
     out = ids
     for name, counts in lost.items():
@@ -66,7 +67,7 @@ def run_passenger_erasure(spark: SparkSession, data_dir: str, ids: str = "^[A-Za
     """Erase the passengers whose id matches a pattern from lines, silver, topic and feed."""
     lines = flight_lines(spark, data_dir)
     return erase_passengers(
-        lines.where(F.col("passenger_id").rlike(ids)), lines, run_silver_flights(spark, data_dir),
+        lines.where(F.col("passenger_id").rlike(ids)), lines, stored(run_silver_flights(spark, data_dir), "silver"),
         topic_messages(spark, data_dir), ingest_requests(spark, data_dir), new_state_dir(spark, "erasure"))
 
 
