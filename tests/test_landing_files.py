@@ -5,6 +5,7 @@ reordered header, an impossible date, unmatched and coordinate-less codes, and
 decoy files that must not be read.
 """
 
+import itertools
 import os
 
 from pyspark.sql import functions as F
@@ -158,3 +159,20 @@ def test_file_names_with_pattern_characters(spark, scratch):
     rows = scan_landing_folder(spark, scratch).select("source_file", "passenger_id").collect()
     assert sorted(map(tuple, rows)) == [
         ("Airline 2.csv", "ABCDEF"), ("Airline [2022].csv", "ABCDEF"), ("Airline {a,b}.csv", "ABCDEF")]
+
+
+def test_many_headers_take_one_scan(spark, scratch):
+    # Made-up files, each with its columns in an order of its own and some with a column that the others lack.
+    columns = ["Passenger ID", "First Name", "Last Name", "Age", "Flight Status"]
+    expected = set()
+    for i, order in enumerate(list(itertools.permutations(columns))[:40]):
+        name = f"Airline 50%25+{i} é.csv"
+        line = {c: f"{c} {i}" for c in columns}
+        extra = [f"Seat {i % 2}"] if i % 3 == 0 else []
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(",".join([*order, *extra]) + "\n" + ",".join([*(line[c] for c in order), *("12A" for _ in extra)]) + ",surplus\n")
+        expected.add((name, *line.values(), *("12A" if f"Seat {k}" in extra else None for k in (0, 1))))
+    rows = landing.scan_landing_folder(spark, scratch)
+    found = rows.select("source_file", "passenger_id", "first_name", "last_name", "age", "flight_status", "Seat 0", "Seat 1")
+    assert set(map(tuple, found.collect())) == expected
+    assert rows.rdd.getNumPartitions() < 20
