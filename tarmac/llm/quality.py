@@ -11,13 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.convolution import TextConvolution, labelled_sample
+from tarmac.llm.convolution import TextConvolution, labelled_texts, train
 from tarmac.llm.words import text_blocks
 
 CHUNK = 24
 STEP = 8
-#: Labelled documents that the network learns from, at most.
-SAMPLE = 8000
 
 
 def _bytes(raw: bytes) -> np.ndarray:
@@ -36,11 +34,12 @@ def _bytes(raw: bytes) -> np.ndarray:
     return np.stack((data + 1, back), axis=1)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextConvolution:
-    """Fit the network to ``labels`` (doc_id, quality 0 or 1) on a sample of bounded size."""
-    texts, marks = labelled_sample(documents, labels, "quality", sample)
+def train_quality(documents: DataFrame, labels: DataFrame) -> TextConvolution:
+    """Fit the network to all ``labels`` (doc_id, quality 0 or 1)."""
+    examples = labelled_texts(documents, labels, "quality")
     net = TextConvolution(symbols=267, size=8, widths=[CHUNK], filters=32, step=STEP)
-    net.fit([_bytes(t.encode("utf-8", "surrogatepass")) for t in texts], marks, epochs=4)
+    train([net], examples, lambda block: [_bytes(raw) for raw in block])
+    examples.unpersist()
     return net
 
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import pseudo_likelihood
@@ -50,6 +51,24 @@ def test_odd_texts_and_no_labels(spark, table, train, score):
     assert len(scores) == 4 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
 
 
+@pytest.mark.parametrize("label,train,score", [("quality", train_quality, quality), ("toxic", train_toxicity, toxicity)])
+def test_every_label_counts(spark, label, train, score):
+    # Made-up texts; those with an invented word are labelled 1 and come last in the order of hashed ids.
+    last = F.row_number().over(Window.orderBy(F.xxhash64("id"))) > 12000
+    rng = random.Random(3)
+    plain = F.array(*[F.lit(" ".join(rng.choices(WORDS, k=9))) for _ in range(50)])
+    text = F.concat(plain[(F.col("id") % 50).cast("int")], F.when(last, F.lit(" GRUBNIK!! river")).otherwise(F.lit(" cloud river")))
+    docs = spark.range(12800).select(F.col("id").alias("doc_id"), text.alias("text"), last.cast("int").alias(label)).cache()
+    model = train(docs.select("doc_id", "text"), docs.select("doc_id", label))
+    found = docs.where(f"{label} = 1").agg(F.avg((score("text", model) >= 0.5).cast("int"))).first()[0]
+    assert found > 0.9
+
+
+def test_threshold_counts_equal_texts():
+    logits, toxic, texts = np.array([3.0, 1, 1, -1]), np.array([2, 1, 0, 0]), np.array([2, 1, 3, 9])
+    assert best_threshold(logits, toxic, texts) == 2
+
+
 def test_threshold_lies_between_the_classes():
     assert best_threshold(np.array([-2.0, -1, 1, 3]), np.array([0, 0, 1, 1])) == 0
 
