@@ -29,6 +29,8 @@ from tarmac.llm.words import text_blocks
 PART = 8000
 #: Parts that labelled texts fall into by their ids, so that a network can be judged on texts it hasn't seen.
 FOLDS = 2
+#: Bytes of text that a copy mixes before it learns from them; few labels need a good mix.
+MIXED = 1 << 20
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -74,7 +76,7 @@ def train(
             mixer = np.random.default_rng(turn)
             for batch in batches:
                 labels, folds = (batch.column(name).to_numpy() for name in ("label", "fold"))
-                for first, block in text_blocks(batch.column("text").to_pylist()):
+                for first, block in text_blocks(batch.column("text").to_pylist(), MIXED):
                     symbols, own = read(block), slice(first, first + len(block))
                     order = mixer.permutation(np.repeat(np.arange(len(block)), np.where(labels[own] == 1, repeats, 1)))
                     for k, net in enumerate(copies):
