@@ -16,14 +16,13 @@ import os
 import struct
 import unicodedata
 from collections.abc import Iterator
-from functools import cache, partial
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Distinct words whose pieces a Python worker remembers, over all its tasks, before it starts afresh.
+#: Distinct words whose pieces a Python worker remembers, over all its tasks of a job, before it starts afresh.
 REMEMBERED = 600_000
 
 
@@ -54,9 +53,8 @@ class WordPieces:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
         self._forget()
-        self.fits = cache(self._fits)
-        self.left_edge = cache(partial(self._edge, side=0))
-        self.right_edge = cache(partial(self._edge, side=1))
+        self.edges: dict[tuple[str, int], list[tuple[str, float]] | None] = {}
+        self.fitting: dict[tuple[str, str], bool] = {}
 
     def _forget(self) -> None:
         self.known = {name: struct.pack("<I", i) for name, i in self.special.items()}
@@ -70,12 +68,17 @@ class WordPieces:
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
         return pieces
 
-    def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
+    def edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
         """The parts that stand at one edge of a piece while it is merged, from the whole down to a letter.
 
         Each comes with the rank of the merge that takes it in. None for a
         piece that merging its letters doesn't give.
         """
+        if (piece, side) not in self.edges:
+            self.edges[piece, side] = self._edge(piece, side)
+        return self.edges[piece, side]
+
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
         parts, rank = [], float("inf")
         while True:
             parts.append((piece, rank))
@@ -89,17 +92,24 @@ class WordPieces:
                 return None
             piece, rank = halves[side], self.ranks[halves]
 
-    def _fits(self, before: str, piece: str) -> bool:
+    def fits(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces as they are, side by side.
 
         It doesn't if some merge across their border comes before the merges
         that take its two parts in. Of equal merges the left one comes first.
         """
-        own = self.left_edge(piece)
+        pair = before, piece
+        fitting = self.fitting.get(pair)
+        if fitting is None:
+            fitting = self.fitting[pair] = self._fits(before, piece)
+        return fitting
+
+    def _fits(self, before: str, piece: str) -> bool:
+        own = self.edge(piece, 0)
         if own is None or not before:
             return own is not None
         last = len(self.ranks)
-        for a, taken_a in self.right_edge(before):
+        for a, taken_a in self.edge(before, 1):
             for b, taken_b in own:
                 rank = self.ranks.get((a, b), last)
                 if rank < last and rank < taken_a and rank <= taken_b:
@@ -155,12 +165,6 @@ class WordPieces:
         return " ".join([self.names[i] for i in memoryview(ids).cast("I")])
 
 
-@cache
-def shared_pieces(definition: str) -> WordPieces:
-    """The encoder that all tasks of a Python worker use, with the words it has learned."""
-    return WordPieces(json.loads(definition))
-
-
 def encode_words(documents: DataFrame, vocabulary: str, block: int = 500) -> DataFrame:
     """Encode every text into word pieces and decode the ids again.
 
@@ -170,10 +174,11 @@ def encode_words(documents: DataFrame, vocabulary: str, block: int = 500) -> Dat
     between them). A null text counts as empty and has no ids.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        shared = documents.sparkSession.sparkContext.broadcast(WordPieces(json.load(file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared_pieces(definition.value)
+        # A worker's tasks share the broadcast encoder and the words it learns. Spark drops both when the worker turns to other work.
+        pieces = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, block):
                 part = batch.slice(first, block)

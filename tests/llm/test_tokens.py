@@ -1,7 +1,9 @@
+import gc
 import json
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -50,3 +52,13 @@ def test_nulls_and_other_columns(spark):
     assert sorted(r["n_tokens"] for r in counted) == [0, 0, 2]
     encoded = encode_words(docs, os.path.join(FOLDER, "word_bpe_49k.json")).collect()
     assert sorted((len(r["ids"]), r["decoded"]) for r in encoded) == [(0, ""), (0, ""), (8, "a</w> b</w>")]
+
+
+def test_workers_forget_words_when_they_turn_to_other_work(spark):
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(o) is WordPieces for o in gc.get_objects())]})
+
+    docs = spark.range(64, numPartitions=8).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    assert encode_words(docs, os.path.join(FOLDER, "word_bpe_49k.json")).count() == 64
+    assert {r["n"] for r in docs.mapInArrow(encoders, "n long").collect()} == {0}
